@@ -174,3 +174,21 @@ def handling_time_equality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "uat_normalized",
         F.col("is_equal").alias("are_equal"),
     )
+
+
+def mismatch_triage_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on analyst verdicts, store the model, and score every differing pair.
+
+    The scored rows are stored as a table and returned from storage.
+    """
+    from tidemark.io import work_dir
+    from tidemark.operators.triage import differing_pairs, score_triage, train_triage
+    from tidemark.sinks import store_table
+
+    table = cells(spark, tables_dir)
+    model = train_triage(table)
+    model.write().overwrite().save(work_dir(spark, "models", "mismatch_triage"))
+    scored = score_triage(model, differing_pairs(table)).select(
+        "order_id", "column_name", "production", "uat", "predicted_label", "p_real"
+    )
+    return store_table(scored, work_dir(spark, "reports", "mismatch_triage"))
