@@ -11,6 +11,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 ColumnOrName = Column | str
 
@@ -105,7 +106,7 @@ def file_name(c: ColumnOrName) -> Column:
     return F.substring_index(F.substring_index(_col(c), "?", 1), "/", -1)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _nfkc(s: pd.Series) -> pd.Series:
     import unicodedata
 
