@@ -82,8 +82,8 @@ def pair_rows(
     l_only = l_keyed.join(r_keys, on=keys, how="left_anti").unionByName(l_nullkey)
     r_only = r_keyed.join(l_keys, on=keys, how="left_anti").unionByName(r_nullkey)
 
-    r_type = rp.schema[RIGHT].dataType.simpleString()
-    l_type = lp.schema[LEFT].dataType.simpleString()
+    r_type = rp.schema[RIGHT].dataType
+    l_type = lp.schema[LEFT].dataType
     l_only = l_only.withColumn(RIGHT, F.lit(None).cast(r_type))
     r_only = r_only.select(*[qcol(k) for k in keys], F.lit(None).cast(l_type).alias(LEFT), RIGHT)
     return matched.unionByName(l_only).unionByName(r_only)

@@ -2,7 +2,7 @@
 
 Each micro-batch drops rows repeated within it and rows already stored by an
 earlier batch, then writes the rest into partitions (week_start,
-landing_batch).  Only the weeks a batch touches are read to find earlier
+landing_batch), where landing_batch names the stream and the batch number.  Only the weeks a batch touches are read to find earlier
 copies, and partition pruning keeps that read small.  Because a batch writes
 only its own ``landing_batch`` partitions with dynamic overwrite, a batch
 replayed after a failure replaces its earlier attempt instead of adding to
@@ -12,6 +12,7 @@ involved, so no row is ever dropped as late.
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,21 +29,37 @@ def _same_row(left: DataFrame, right: DataFrame, columns: list[str]):
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
-def land_batch(batch: DataFrame, batch_id: int, table_path: str, ts_col: str) -> None:
-    """Write one micro-batch's new distinct rows into the landed table."""
+def batch_tag(stream_tag: str, batch_id: int) -> str:
+    """Partition value of one micro-batch of one stream."""
+    return f"{stream_tag}-{batch_id:012d}"
+
+
+def stream_tag(checkpoint_path: str) -> str:
+    """A stable name for the stream that owns ``checkpoint_path``."""
+    return hashlib.sha1(checkpoint_path.encode()).hexdigest()[:12]
+
+
+def land_batch(batch: DataFrame, batch_id: int, table_path: str, ts_col: str, tag: str) -> None:
+    """Write one micro-batch's new distinct rows into the landed table.
+
+    Rows already stored by any other batch are dropped; rows stored by an
+    earlier attempt of this very batch are replaced.
+    """
     spark = batch.sparkSession
     columns = batch.columns
+    this_batch = batch_tag(tag, batch_id)
     rows = batch.dropDuplicates().withColumn(WEEK_COLUMN, week_start(F.col(ts_col)))
     if path_exists(spark, table_path):
+        # The weeks of one batch: a short list that prunes the read to them.
         weeks = [r[WEEK_COLUMN] for r in rows.select(WEEK_COLUMN).distinct().collect()]
         earlier = (
             spark.read.parquet(table_path)
-            .filter((F.col(BATCH_COLUMN) < batch_id) & F.col(WEEK_COLUMN).isin(weeks))
+            .filter((F.col(BATCH_COLUMN) != this_batch) & F.col(WEEK_COLUMN).isin(weeks))
             .select(*columns)
         )
         rows = rows.join(earlier, _same_row(rows, earlier, columns), "left_anti")
     (
-        rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        rows.withColumn(BATCH_COLUMN, F.lit(this_batch))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(WEEK_COLUMN, BATCH_COLUMN)
@@ -52,8 +69,9 @@ def land_batch(batch: DataFrame, batch_id: int, table_path: str, ts_col: str) ->
 
 def land_events(stream: DataFrame, table_path: str, checkpoint_path: str, ts_col: str = "ingest_ts"):
     """Start landing ``stream``; returns the running query (available-now trigger)."""
+    tag = stream_tag(checkpoint_path)
     return (
-        stream.writeStream.foreachBatch(lambda df, batch_id: land_batch(df, batch_id, table_path, ts_col))
+        stream.writeStream.foreachBatch(lambda df, batch_id: land_batch(df, batch_id, table_path, ts_col, tag))
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
