@@ -31,7 +31,7 @@ def write_file_atomically(filesystem, path: str, chunks) -> tuple[int, str]:
     tmp = f"{parent}/.tmp-{uuid.uuid4().hex}"
     digest = hashlib.sha256()
     size = 0
-    with filesystem.open_output_stream(tmp) as out:
+    with filesystem.open_output_stream(tmp, compression=None) as out:
         for chunk in chunks:
             digest.update(chunk)
             size += len(chunk)
