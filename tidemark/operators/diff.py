@@ -103,17 +103,27 @@ def cells_of_pairs(
     differs: Differs = differs_null_safe,
     normalizers: Mapping[str, Normalizer] | None = None,
 ) -> DataFrame:
-    """One row per differing cell of paired rows: keys, column_name, old_value, new_value."""
-    cells = []
+    """One row per differing cell of paired rows: keys, column_name, old_value, new_value.
+
+    ``stack`` turns each pair into one row per value column, carrying the raw
+    values to report and the (possibly normalised) values to compare; the
+    filter then keeps differing cells.  Both steps are generated code.
+    """
+    parts = []
     for c in columns:
         a, b = _compared(c, normalizers)
-        cell = F.struct(
-            F.lit(c).alias("column_name"),
-            side(LEFT, c).cast("string").alias("old_value"),
-            side(RIGHT, c).cast("string").alias("new_value"),
-        )
-        cells.append(F.when(differs(a, b), cell))
-    return pairs.select(*[qcol(k) for k in keys], F.inline(F.array_compact(F.array(*cells))))
+        parts += [
+            F.lit(c),
+            side(LEFT, c).cast("string"),
+            side(RIGHT, c).cast("string"),
+            a.cast("string"),
+            b.cast("string"),
+        ]
+    stacked = pairs.select(
+        *[qcol(k) for k in keys],
+        F.stack(F.lit(len(columns)), *parts).alias("column_name", "old_value", "new_value", "_a", "_b"),
+    )
+    return stacked.filter(differs(F.col("_a"), F.col("_b"))).drop("_a", "_b")
 
 
 def diff_cells(

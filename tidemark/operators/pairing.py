@@ -6,17 +6,18 @@ struct ``_r`` holding the right row's; a side is NULL when the row has no
 partner.  Every left row meets every right row with an equal key, so repeated
 keys multiply, and a NULL key part never matches.
 
-The full outer join is written as three parts so that it survives skew:
-
-* matched pairs come from an inner equi-join, which adaptive query execution
-  may split when one key holds a large share of the rows (it cannot split a
-  full outer join);
-* unmatched rows come from anti-joins against the other side's distinct keys,
-  which partial aggregation shrinks to one row per key before the shuffle;
+The full outer join is written as parts that survive skew:
+
+* matched pairs and left-only rows come from a left outer equi-join, whose
+  left side adaptive query execution may split when one key holds a large
+  share of the rows (it cannot split either side of a full outer join);
+* right-only rows come from an anti-join against the left side's distinct
+  keys, which partial aggregation shrinks to one row per key before the
+  shuffle, and whose right side adaptive execution may split;
 * rows with a NULL key part can never match, so they skip the shuffle.
 
-The inner and anti joins hash-partition each side the same way, so Spark
-reuses that exchange instead of shuffling a side twice.
+Both joins hash-partition the right side the same way, so Spark can reuse
+that exchange instead of shuffling it twice.
 """
 
 from __future__ import annotations
@@ -76,17 +77,18 @@ def pair_rows(
     l_keyed, l_nullkey = lp.filter(has_keys), lp.filter(~has_keys)
     r_keyed, r_nullkey = rp.filter(has_keys), rp.filter(~has_keys)
 
-    matched = l_keyed.join(r_keyed, on=keys, how="inner")
-    r_keys = r_keyed.select(*[qcol(k) for k in keys]).distinct()
+    # Matched pairs and left-only rows from one left outer join; adaptive
+    # execution may split a hot key's partition on the left side.
+    left_rows = l_keyed.join(r_keyed, on=keys, how="left")
     l_keys = l_keyed.select(*[qcol(k) for k in keys]).distinct()
-    l_only = l_keyed.join(r_keys, on=keys, how="left_anti").unionByName(l_nullkey)
-    r_only = r_keyed.join(l_keys, on=keys, how="left_anti").unionByName(r_nullkey)
+    r_only = r_keyed.join(l_keys, on=keys, how="left_anti")
 
     r_type = rp.schema[RIGHT].dataType
     l_type = lp.schema[LEFT].dataType
-    l_only = l_only.withColumn(RIGHT, F.lit(None).cast(r_type))
-    r_only = r_only.select(*[qcol(k) for k in keys], F.lit(None).cast(l_type).alias(LEFT), RIGHT)
-    return matched.unionByName(l_only).unionByName(r_only)
+    l_nullkey = l_nullkey.withColumn(RIGHT, F.lit(None).cast(r_type))
+    r_unmatched = r_only.unionByName(r_nullkey)
+    r_unmatched = r_unmatched.select(*[qcol(k) for k in keys], F.lit(None).cast(l_type).alias(LEFT), RIGHT)
+    return left_rows.unionByName(l_nullkey).unionByName(r_unmatched)
 
 
 def side(struct_name: str, field: str) -> Column:
