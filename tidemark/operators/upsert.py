@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tidemark.io import list_dirs, path_exists
 from tidemark.operators.pairing import qcol
@@ -30,18 +31,24 @@ def latest_per_key(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFram
     """One row per ``key``: the row whose (``order_by``, other columns as text) is greatest.
 
     Exact copies count once; ties on ``order_by`` are broken by the remaining
-    columns compared one by one in table order as text, NULL lowest.
+    columns compared one by one in table order as text, NULL lowest.  String
+    columns serve both as tie-breakers and as the kept values, so each row
+    crosses the shuffle once; only non-string columns add a text copy.
     """
     rest = [c for c in df.columns if c != key and c not in order_by]
+    is_text = {f.name: isinstance(f.dataType, StringType) for f in df.schema.fields}
+    payload = [c for c in rest if not is_text[c]]
     ranking = F.struct(
         *[qcol(c).alias(f"_o{i}") for i, c in enumerate(order_by)],
-        *[qcol(c).cast("string").alias(f"_t{i}") for i, c in enumerate(rest)],
-        F.struct(*[qcol(c) for c in df.columns if c != key]).alias("_row"),
+        *[(qcol(c) if is_text[c] else qcol(c).cast("string")).alias(f"_t{i}") for i, c in enumerate(rest)],
+        *[qcol(c).alias(f"_p{i}") for i, c in enumerate(payload)],
     )
     best = df.groupBy(qcol(key)).agg(F.max(ranking).alias("_best"))
-    return best.select(qcol(key), *[F.col("_best._row").getField(c).alias(c) for c in df.columns if c != key]).select(
-        *[qcol(c) for c in df.columns]
-    )
+    source = {key: qcol(key)}
+    source.update({c: F.col("_best").getField(f"_o{i}") for i, c in enumerate(order_by)})
+    source.update({c: F.col("_best").getField(f"_t{i}") for i, c in enumerate(rest) if is_text[c]})
+    source.update({c: F.col("_best").getField(f"_p{i}") for i, c in enumerate(payload)})
+    return best.select(*[source[c].alias(c) for c in df.columns])
 
 
 def _versions(spark: SparkSession, table_path: str) -> list[str]:

@@ -18,11 +18,9 @@ from pyspark.sql.types import StructType
 
 from tidemark.functions.weeks import last_week_end, last_week_start, midnight_text, partition_name, week_start
 from tidemark.io import make_dirs, path_exists, write_bytes
-from tidemark.sinks import spread_partitions, store_table
+from tidemark.sinks import cluster_by_time, store_table
 
 WEEK_COLUMN = "week_start"
-# Writer tasks per week, so a busy week is not written by one task.
-TASKS_PER_WEEK = 8
 
 
 def with_week(df: DataFrame, ts_col: str) -> DataFrame:
@@ -47,7 +45,7 @@ def write_weekly(df: DataFrame, ts_col: str, path: str, as_of: str | None = None
     absent from the input keep their contents.
     """
     rows = in_last_week(df, ts_col, as_of) if as_of else df
-    rows = spread_partitions(with_week(rows, ts_col), WEEK_COLUMN, TASKS_PER_WEEK)
+    rows = cluster_by_time(with_week(rows, ts_col), ts_col)
     return store_table(rows, path, partition_by=[WEEK_COLUMN], replace_partitions_only=True)
 
 

@@ -37,13 +37,14 @@ def store_table(
     return df.sparkSession.read.parquet(path)
 
 
-def spread_partitions(df: DataFrame, partition_col: str, tasks_per_value: int) -> DataFrame:
-    """Shuffle so each value of ``partition_col`` is written by several tasks.
-
-    A partitioned write keyed only by a coarse value (such as a week) would
-    send a whole week to one task.  Adding a hash of the row as a second key
-    spreads every value over ``tasks_per_value`` tasks while keeping the
-    number of files per partition bounded.
+def cluster_by_time(df: DataFrame, ts_col: str) -> DataFrame:
+    """Range-partition rows by time before a time-partitioned write.
+
+    Each task then holds a contiguous stretch of time and writes files for
+    one or two periods, instead of every task writing a small file for every
+    period.  Range bounds come from a sample, so a busy period is split over
+    several tasks; a hash of the row breaks ties, so even one timestamp
+    holding a large share of rows is split.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(tasks_per_value))
-    return df.repartition(F.col(partition_col), salt)
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.repartitionByRange(F.col(ts_col), row_hash)
