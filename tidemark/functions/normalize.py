@@ -8,7 +8,7 @@ regular expressions; ``\\z`` anchors at the true end of the text.
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -19,6 +19,10 @@ ColumnOrName = Column | str
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # Fraction digits kept by pad_fraction (nanoseconds).
 NANO_DIGITS = 9
+# The fraction that marks a whole number in six-decimal text.
+SIX_ZEROS = ".000000"
+# Characters trimmed from both ends of text: U+0000 to U+0020.
+CONTROL_AND_SPACE = "".join(chr(i) for i in range(0x21))
 # The fixed-point type numbers are made canonical in.
 CANONICAL_DECIMAL_TYPE = "decimal(20,6)"
 
@@ -33,11 +37,12 @@ def pad_fraction(c: ColumnOrName, digits: int = NANO_DIGITS) -> Column:
     The result is the text before the first '.', a '.', then the text between
     the first and second '.' cut or right-padded with '0'.  A missing or empty
     fraction becomes all zeros.  Nothing goes through a time type, so digits
-    beyond microseconds are kept.
+    beyond microseconds are kept.  Only ``substring_index`` is used, which
+    cuts the text in place without building arrays.
     """
     c = _col(c)
     head = F.substring_index(c, ".", 1)
-    fraction = F.split_part(c, F.lit("."), F.lit(2))
+    fraction = F.when(F.instr(c, ".") > 0, F.substring_index(F.substring_index(c, ".", 2), ".", -1)).otherwise(F.lit(""))
     return F.concat(head, F.lit("."), F.rpad(fraction, digits, "0"))
 
 
@@ -59,7 +64,8 @@ def strip_zero_fraction(c: ColumnOrName) -> Column:
 
 def strip_six_zeros(c: ColumnOrName) -> Column:
     """Remove exactly a final '.000000': '10.000000' gives '10', '10.00' stays."""
-    return F.regexp_replace(_col(c), r"[.]0{6}\z", "")
+    c = _col(c)
+    return F.when(c.endswith(SIX_ZEROS), F.substring(c, F.lit(1), F.length(c) - len(SIX_ZEROS))).otherwise(c)
 
 
 def canonical_decimal(c: ColumnOrName) -> Column:
@@ -106,21 +112,23 @@ def file_name(c: ColumnOrName) -> Column:
     return F.substring_index(F.substring_index(_col(c), "?", 1), "/", -1)
 
 
-@F.pandas_udf(StringType())
-def _nfkc(s: pd.Series) -> pd.Series:
+@F.arrow_udf(StringType())
+def _nfkc(values: pa.Array) -> pa.Array:
     import unicodedata
 
-    return s.map(lambda v: unicodedata.normalize("NFKC", v) if isinstance(v, str) else v)
+    texts = values.to_pylist()
+    return pa.array([None if t is None else unicodedata.normalize("NFKC", t) for t in texts], pa.string())
 
 
 def nfkc(c: ColumnOrName) -> Column:
     """Unicode NFKC; pure-ASCII text, which NFKC never changes, skips Python.
 
-    Spark has no native NFKC, so non-ASCII values go through an Arrow-batched
-    pandas UDF; ASCII values reach it as NULL and cost nothing.
+    Spark has no native NFKC, so non-ASCII values go through an Arrow UDF
+    (Arrow batches in and out, no pandas conversion); ASCII values reach it
+    as NULL and cost nothing.
     """
     c = _col(c)
-    is_ascii = c.rlike(r"^[\x00-\x7F]*$")
+    is_ascii = F.length(c) == F.octet_length(c)
     return F.when(is_ascii, c).otherwise(_nfkc(F.when(~is_ascii, c)))
 
 
@@ -131,6 +139,6 @@ def normalize_text(c: ColumnOrName) -> Column:
     no-break space becomes a plain space that stays; the rule is therefore not
     idempotent.
     """
-    trimmed = F.regexp_replace(_col(c), r"\A[\x00-\x20]+|[\x00-\x20]+\z", "")
+    trimmed = F.btrim(_col(c), F.lit(CONTROL_AND_SPACE))
     collapsed = F.regexp_replace(trimmed, r"[ \t\n\x0B\f\r]+", " ")
     return nfkc(collapsed)

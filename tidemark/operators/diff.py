@@ -46,32 +46,20 @@ TRADE_KEYS = ("trade_id", "trade_key_date")
 EVENT_COMPARE_COLUMNS = ("firm_roe_id", "cat_reporter_imid", "event_timestamp")
 
 
-def _norm_field(c: str) -> str:
-    return f"__norm__{c}"
-
-
 def _checked(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> None:
     require_columns(left, [*keys, *columns], "left")
     require_columns(right, [*keys, *columns], "right")
 
 
-def _fields(
-    columns: Sequence[str],
-    as_text: bool,
-    normalizers: Mapping[str, Normalizer] | None,
-) -> dict[str, Column]:
-    fields: dict[str, Column] = {}
-    for c in columns:
-        fields[c] = qcol(c).cast("string") if as_text else qcol(c)
-    for c, fn in (normalizers or {}).items():
-        if c in fields:
-            fields[_norm_field(c)] = fn(fields[c])
-    return fields
+def _fields(columns: Sequence[str], as_text: bool) -> dict[str, Column]:
+    return {c: qcol(c).cast("string") if as_text else qcol(c) for c in columns}
 
 
 def _compared(name: str, normalizers: Mapping[str, Normalizer] | None) -> tuple[Column, Column]:
-    field = _norm_field(name) if normalizers and name in normalizers else name
-    return side(LEFT, field), side(RIGHT, field)
+    """The two values of a column as they are compared (normalised if asked)."""
+    a, b = side(LEFT, name), side(RIGHT, name)
+    fn = (normalizers or {}).get(name)
+    return (fn(a), fn(b)) if fn else (a, b)
 
 
 def pair_tables(
@@ -86,14 +74,16 @@ def pair_tables(
     """Validate both sides and pair them; returns the pairs and value columns.
 
     ``columns`` defaults to every left column that is neither a key nor in
-    ``exclude``.  Normalised copies are computed once per input row, before
-    the shuffle, and travel beside the raw values.
+    ``exclude``.  Only raw values travel through the shuffle; normalisers
+    are applied to the pairs, in one projection above the join.
     """
     keys = list(keys)
     columns = list(columns) if columns is not None else value_columns(left, keys, exclude)
     _checked(left, right, keys, columns)
-    fields = _fields(columns, as_text, normalizers)
-    return pair_rows(left, right, keys, fields), columns
+    missing = [c for c in (normalizers or {}) if c not in columns]
+    if missing:
+        raise ValueError(f"normalisers for columns that are not compared: {missing}")
+    return pair_rows(left, right, keys, _fields(columns, as_text)), columns
 
 
 def cells_of_pairs(
@@ -105,21 +95,32 @@ def cells_of_pairs(
 ) -> DataFrame:
     """One row per differing cell of paired rows: keys, column_name, old_value, new_value.
 
-    ``stack`` turns each pair into one row per value column, carrying the raw
-    values to report and the (possibly normalised) values to compare; the
-    filter then keeps differing cells.  Both steps are generated code.
+    Normalised values are computed first in a plain projection; ``stack``
+    then turns each pair into one row per value column, carrying the raw
+    values to report and the values to compare, and the filter keeps
+    differing cells.  All steps are generated code.
     """
+    normalized = {}
+    for i, c in enumerate(columns):
+        if normalizers and c in normalizers:
+            a, b = _compared(c, normalizers)
+            normalized[c] = (f"_na{i}", f"_nb{i}", a, b)
+    prepared = pairs.select(
+        *[qcol(k) for k in keys],
+        LEFT,
+        RIGHT,
+        *[e.alias(n) for na, nb, a, b in normalized.values() for n, e in ((na, a), (nb, b))],
+    )
     parts = []
     for c in columns:
-        a, b = _compared(c, normalizers)
-        parts += [
-            F.lit(c),
-            side(LEFT, c).cast("string"),
-            side(RIGHT, c).cast("string"),
-            a.cast("string"),
-            b.cast("string"),
-        ]
-    stacked = pairs.select(
+        raw_a, raw_b = side(LEFT, c).cast("string"), side(RIGHT, c).cast("string")
+        if c in normalized:
+            na, nb, _, _ = normalized[c]
+            cmp_a, cmp_b = F.col(na).cast("string"), F.col(nb).cast("string")
+        else:
+            cmp_a, cmp_b = raw_a, raw_b
+        parts += [F.lit(c), raw_a, raw_b, cmp_a, cmp_b]
+    stacked = prepared.select(
         *[qcol(k) for k in keys],
         F.stack(F.lit(len(columns)), *parts).alias("column_name", "old_value", "new_value", "_a", "_b"),
     )
