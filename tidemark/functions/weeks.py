@@ -7,6 +7,8 @@ DATE values or on the date part of TIMESTAMP_NTZ values.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,3 +70,12 @@ def compact_time(text: ColumnOrName) -> Column:
         shaped,
         F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(10, 2), part(12, 2), part(14, 2)),
     )
+
+
+def last_week_bounds(as_of: dt.date) -> tuple[dt.date, dt.date]:
+    """(start, end) of the last complete week before a date, in plain Python.
+
+    For parameters of a job, where a Spark expression is not needed.
+    """
+    end = as_of - dt.timedelta(days=(as_of.weekday() + 1) % 7)
+    return end - dt.timedelta(days=7), end

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.compare import differs_loose, differs_null_safe
+from tidemark.operators.quality import require_unique_keys
 from tidemark.operators.pairing import (
     LEFT,
     RIGHT,
@@ -70,9 +71,13 @@ def pair_tables(
     exclude: Sequence[str] = (),
     as_text: bool = True,
     normalizers: Mapping[str, Normalizer] | None = None,
+    unique_keys: bool = False,
 ) -> tuple[DataFrame, list[str]]:
     """Validate both sides and pair them; returns the pairs and value columns.
 
+    With ``unique_keys`` the comparison fails before it starts when a key is
+    held by more than one row on either side, instead of multiplying pairs.
+
     ``columns`` defaults to every left column that is neither a key nor in
     ``exclude``.  Only raw values travel through the shuffle; normalisers
     are applied to the pairs, in one projection above the join.
@@ -83,6 +88,9 @@ def pair_tables(
     missing = [c for c in (normalizers or {}) if c not in columns]
     if missing:
         raise ValueError(f"normalisers for columns that are not compared: {missing}")
+    if unique_keys:
+        require_unique_keys(left, keys, "left")
+        require_unique_keys(right, keys, "right")
     return pair_rows(left, right, keys, _fields(columns, as_text)), columns
 
 
@@ -135,13 +143,14 @@ def diff_cells(
     exclude: Sequence[str] = (),
     differs: Differs = differs_null_safe,
     normalizers: Mapping[str, Normalizer] | None = None,
+    unique_keys: bool = False,
 ) -> DataFrame:
     """Cell report: one row per (pair, value column) whose values differ.
 
     Values are compared as text after the optional per-column normalisers and
     reported raw.  A one-sided row gives a row for each non-NULL value.
     """
-    pairs, columns = pair_tables(left, right, keys, columns, exclude, True, normalizers)
+    pairs, columns = pair_tables(left, right, keys, columns, exclude, True, normalizers, unique_keys)
     return cells_of_pairs(pairs, keys, columns, differs, normalizers)
 
 
@@ -208,6 +217,7 @@ def diff_rows(
     as_text: bool = True,
     differs: Differs = differs_null_safe,
     normalizers: Mapping[str, Normalizer] | None = None,
+    unique_keys: bool = False,
 ) -> DataFrame:
     """Row report: diff code, keys, then left_X and right_X per value column.
 
@@ -215,7 +225,7 @@ def diff_rows(
     ``with_changed_columns`` a comma-joined list of differing names follows
     the code; for D and I rows it lists the present side's non-NULL columns.
     """
-    pairs, columns = pair_tables(left, right, keys, columns, exclude, as_text, normalizers)
+    pairs, columns = pair_tables(left, right, keys, columns, exclude, as_text, normalizers, unique_keys)
     return rows_of_pairs(pairs, keys, columns, with_changed_columns, differs, normalizers)
 
 

@@ -9,14 +9,24 @@ a scheduled job prepares last week's partition.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import re
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.functions.weeks import last_week_end, last_week_start, midnight_text, partition_name, week_start
+from tidemark.functions.weeks import (
+    last_week_bounds,
+    last_week_end,
+    last_week_start,
+    midnight_text,
+    partition_name,
+    week_start,
+)
 from tidemark.io import make_dirs, path_exists, write_bytes
 from tidemark.sinks import cluster_by_time, store_table
 
@@ -135,7 +145,36 @@ def write_week_to_table(df: DataFrame, ts_col: str, as_of: str, table_path: str)
     when the week has no rows.  Returns the week's stored rows.
     """
     spark = df.sparkSession
-    start = spark.range(1).select(last_week_start(F.lit(as_of).cast("date")).alias("s")).first()["s"]
+    start, _ = last_week_bounds(dt.date.fromisoformat(as_of))
     write_weekly(df, ts_col, table_path, as_of=as_of)
     add_week_partition(spark, table_path, start, df.schema)
     return spark.read.parquet(table_path).filter(F.col(WEEK_COLUMN) == F.lit(start))
+
+
+def write_week_to_tables(
+    tables: Mapping[str, tuple[DataFrame, str]],
+    as_of: str,
+    location_root: str,
+) -> DataFrame:
+    """Apply one week's range to several tables at once.
+
+    ``tables`` maps a table name to (rows, time column).  Each table's rows
+    of the last complete week before ``as_of`` replace that week's partition
+    of the table's folder under ``location_root``; the partition exists even
+    when empty.  Returns one row per table: table_name, partition_name,
+    start_ts, end_ts and rows_written.
+    """
+    start, end = last_week_bounds(dt.date.fromisoformat(as_of))
+    manifests = []
+    for name, (df, ts_col) in tables.items():
+        week_rows = write_week_to_table(df, ts_col, as_of, table_location(location_root, name))
+        manifests.append(
+            week_rows.agg(F.count(F.lit(1)).alias("rows_written")).select(
+                F.lit(name).alias("table_name"),
+                partition_name(F.lit(name), F.lit(start)).alias("partition_name"),
+                midnight_text(F.lit(start)).alias("start_ts"),
+                midnight_text(F.lit(end)).alias("end_ts"),
+                "rows_written",
+            )
+        )
+    return reduce(DataFrame.unionByName, manifests)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.weeks import last_week_end, last_week_start, midnight_text, partition_name, week_start
 from tidemark.io import read_table, work_dir
-from tidemark.operators.weekly import ensure_weekly_partitions, table_location, write_week_to_table, write_weekly
+from tidemark.operators.weekly import ensure_weekly_partitions, write_week_to_tables, write_weekly
 
 REQUESTS = "partition_requests"
 PROD = "prod_order_events"
@@ -62,21 +62,5 @@ def weekly_event_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weekly_multi_table(spark: SparkSession, tables_dir: str, as_of: str = "2025-04-27") -> DataFrame:
     """Write one week of production and UAT events into their weekly tables."""
-    location = work_dir(spark, "weekly_tables")
-    results = []
-    for name in (PROD, UAT):
-        df = read_table(spark, tables_dir, name)
-        week_rows = write_week_to_table(df, "ingest_ts", as_of, table_location(location, name))
-        start = last_week_start(F.lit(as_of).cast("date"))
-        end = last_week_end(F.lit(as_of).cast("date"))
-        count = week_rows.agg(F.count(F.lit(1)).alias("rows_written"))
-        results.append(
-            count.select(
-                F.lit(name).alias("table_name"),
-                partition_name(F.lit(name), start).alias("partition_name"),
-                midnight_text(start).alias("start_ts"),
-                midnight_text(end).alias("end_ts"),
-                "rows_written",
-            )
-        )
-    return results[0].unionByName(results[1])
+    tables = {name: (read_table(spark, tables_dir, name), "ingest_ts") for name in (PROD, UAT)}
+    return write_week_to_tables(tables, as_of, work_dir(spark, "weekly_tables"))

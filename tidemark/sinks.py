@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Rows per output file; keeps files bounded whatever the partition sizes.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -34,7 +35,11 @@ def store_table(
         if replace_partitions_only:
             writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # Read back with the known schema (partition columns last), so an empty
+    # result is an empty table rather than a schema inference error.
+    data = [f for f in df.schema.fields if f.name not in partition_by]
+    parts = [df.schema[c] for c in partition_by]
+    return df.sparkSession.read.schema(StructType(data + parts)).parquet(path)
 
 
 def cluster_by_time(df: DataFrame, ts_col: str) -> DataFrame:
