@@ -55,3 +55,22 @@ def test_week_to_tables(spark):
         ("b b", "b b_2025_04_20", "2025-04-20 00:00:00", "2025-04-27 00:00:00", 0),
     ]
     assert spark.read.parquet(table_location(root, "b b")).count() == 0
+
+
+def test_empty_files_are_listed_and_digested(spark, tmp_path):
+    import hashlib
+
+    from tidemark.sources.files import file_digests, list_archives
+
+    (tmp_path / "empty.tar").write_bytes(b"")
+    (tmp_path / "notes.txt").write_bytes(b"hi")
+    (tmp_path / "_SUCCESS").write_bytes(b"")
+    assert sorted(r.file_name for r in list_archives(spark, str(tmp_path)).collect()) == ["empty.tar"]
+    got = sorted(tuple(r) for r in file_digests(spark, str(tmp_path)).collect())
+    assert got == [
+        ("empty.tar", 0, hashlib.sha256(b"").hexdigest()),
+        ("notes.txt", 2, hashlib.sha256(b"hi").hexdigest()),
+    ]
+    (tmp_path / "no_archives").mkdir()
+    (tmp_path / "no_archives" / "readme.txt").write_bytes(b"x")
+    assert list_archives(spark, str(tmp_path / "no_archives")).count() == 0
