@@ -20,16 +20,16 @@ def sides(spark):
     return reconcile.event_sides(spark, scale_dir("sf0.01"))
 
 
-def test_cell_diff_is_two_joins_without_python_or_range_exchange(sides):
+def test_cell_diff_is_three_joins_without_python_or_range_exchange(sides):
     text = plan_text(reconcile.event_cell_diff(*sides))
-    assert joins(text) == 2
+    assert joins(text) == 3
     assert "EvalPython" not in text
     assert "rangepartitioning" not in text.lower()
 
 
 def test_all_types_report_is_one_plan(sides):
     text = plan_text(diff_all_event_types(*sides))
-    assert joins(text) == 2
+    assert joins(text) == 3
 
 
 def test_type_filter_reaches_the_scan(sides):
@@ -63,3 +63,12 @@ def test_plain_diff_keeps_native_types_when_asked(spark):
 
     assert diff_rows(left, right, ["k"], as_text=False).isEmpty()
     assert diff_cells(left, right, ["k"]).isEmpty()
+
+
+def test_checked_unique_keys_use_one_full_outer_join(spark):
+    left = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    right = spark.createDataFrame([(2, "c"), (3, "d")], "k int, v string")
+    report = diff_cells(left, right, ["k"], unique_keys=True)
+    text = plan_text(report)
+    assert joins(text) == 1 and "FullOuter" in text
+    assert sorted(tuple(r) for r in report.collect()) == [(1, "v", "a", None), (2, "v", "b", "c"), (3, "v", None, "d")]

@@ -76,7 +76,8 @@ def pair_tables(
     """Validate both sides and pair them; returns the pairs and value columns.
 
     With ``unique_keys`` the comparison fails before it starts when a key is
-    held by more than one row on either side, instead of multiplying pairs.
+    held by more than one row on either side, instead of multiplying pairs;
+    once checked, the pairing uses a single full outer join.
 
     ``columns`` defaults to every left column that is neither a key nor in
     ``exclude``.  Only raw values travel through the shuffle; normalisers
@@ -91,7 +92,7 @@ def pair_tables(
     if unique_keys:
         require_unique_keys(left, keys, "left")
         require_unique_keys(right, keys, "right")
-    return pair_rows(left, right, keys, _fields(columns, as_text)), columns
+    return pair_rows(left, right, keys, _fields(columns, as_text), keys_unique=unique_keys), columns
 
 
 def cells_of_pairs(

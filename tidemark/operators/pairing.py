@@ -6,18 +6,20 @@ struct ``_r`` holding the right row's; a side is NULL when the row has no
 partner.  Every left row meets every right row with an equal key, so repeated
 keys multiply, and a NULL key part never matches.
 
-The full outer join is written as parts that survive skew:
+The full outer join is written as three parts so that it survives skew:
 
-* matched pairs and left-only rows come from a left outer equi-join, whose
-  left side adaptive query execution may split when one key holds a large
-  share of the rows (it cannot split either side of a full outer join);
-* right-only rows come from an anti-join against the left side's distinct
+* matched pairs come from an inner equi-join, where adaptive query execution
+  may split a key holding a large share of the rows on either side (it can
+  split neither side of a full outer join, nor the optional side of an outer
+  join);
+* unmatched rows come from anti-joins against the other side's distinct
   keys, which partial aggregation shrinks to one row per key before the
-  shuffle, and whose right side adaptive execution may split;
+  shuffle, while the preserved side stays splittable;
 * rows with a NULL key part can never match, so they skip the shuffle.
 
-Both joins hash-partition the right side the same way, so Spark can reuse
-that exchange instead of shuffling it twice.
+The inner and anti joins hash-partition each side the same way, so Spark can
+reuse that exchange.  When keys are known to be unique per side no key can
+be hot, and one full outer join does the same work with fewer stages.
 """
 
 from __future__ import annotations
@@ -61,34 +63,38 @@ def pair_rows(
     keys: Sequence[str],
     left_fields: dict[str, Column],
     right_fields: dict[str, Column] | None = None,
+    keys_unique: bool = False,
 ) -> DataFrame:
     """Pair rows by equal keys, keeping unmatched rows of both sides.
 
     ``left_fields`` and ``right_fields`` map struct field names to expressions
     over each side (by default the same expressions on both sides).  Returns
-    ``keys``, ``_l`` and ``_r``.
+    ``keys``, ``_l`` and ``_r``.  Pass ``keys_unique`` only when each key is
+    known to be held by at most one row per side: no key can then be hot,
+    and a single full outer join is cheapest.
     """
     keys = list(keys)
     right_fields = left_fields if right_fields is None else right_fields
     lp = _pack(left, keys, left_fields, LEFT)
     rp = _pack(right, keys, right_fields, RIGHT)
+    if keys_unique:
+        return lp.join(rp, on=keys, how="full")
 
     has_keys = reduce(lambda a, b: a & b, [qcol(k).isNotNull() for k in keys])
     l_keyed, l_nullkey = lp.filter(has_keys), lp.filter(~has_keys)
     r_keyed, r_nullkey = rp.filter(has_keys), rp.filter(~has_keys)
 
-    # Matched pairs and left-only rows from one left outer join; adaptive
-    # execution may split a hot key's partition on the left side.
-    left_rows = l_keyed.join(r_keyed, on=keys, how="left")
+    matched = l_keyed.join(r_keyed, on=keys, how="inner")
+    r_keys = r_keyed.select(*[qcol(k) for k in keys]).distinct()
     l_keys = l_keyed.select(*[qcol(k) for k in keys]).distinct()
-    r_only = r_keyed.join(l_keys, on=keys, how="left_anti")
+    l_only = l_keyed.join(r_keys, on=keys, how="left_anti").unionByName(l_nullkey)
+    r_only = r_keyed.join(l_keys, on=keys, how="left_anti").unionByName(r_nullkey)
 
     r_type = rp.schema[RIGHT].dataType
     l_type = lp.schema[LEFT].dataType
-    l_nullkey = l_nullkey.withColumn(RIGHT, F.lit(None).cast(r_type))
-    r_unmatched = r_only.unionByName(r_nullkey)
-    r_unmatched = r_unmatched.select(*[qcol(k) for k in keys], F.lit(None).cast(l_type).alias(LEFT), RIGHT)
-    return left_rows.unionByName(l_nullkey).unionByName(r_unmatched)
+    l_only = l_only.withColumn(RIGHT, F.lit(None).cast(r_type))
+    r_only = r_only.select(*[qcol(k) for k in keys], F.lit(None).cast(l_type).alias(LEFT), RIGHT)
+    return matched.unionByName(l_only).unionByName(r_only)
 
 
 def side(struct_name: str, field: str) -> Column:
