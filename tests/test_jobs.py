@@ -366,3 +366,17 @@ def test_triage_holds_out_accuracy(spark):
     )[0][0]
     assert out.count() == want
     assert out.filter((F.col("p_real") >= 0.5) != (F.col("predicted_label") == "real")).isEmpty()
+
+
+def test_hot_key_pairs_are_complete(spark):
+    # A third of each side's rows share one key; every pair must be reported.
+    left_rows = [("hot", f"l{i % 7}") for i in range(60)] + [(f"k{i}", "same") for i in range(120)] + [(None, "x")]
+    right_rows = [("hot", f"r{i % 5}") for i in range(60)] + [(f"k{i}", "same") for i in range(60, 180)]
+    left = spark.createDataFrame(left_rows, "k string, v string")
+    right = spark.createDataFrame(right_rows, "k string, v string")
+    rows = diff_rows(left, right, ["k"]).collect()
+    counts = collections.Counter((r.k if r.k is None or r.k == "hot" else "other", r.diff) for r in rows)
+    assert counts[("hot", "C")] == 60 * 60
+    assert counts[("other", "D")] == 60 and counts[("other", "I")] == 60
+    assert counts[(None, "D")] == 1
+    assert sum(counts.values()) == 3600 + 121
