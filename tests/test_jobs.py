@@ -380,3 +380,29 @@ def test_hot_key_pairs_are_complete(spark):
     assert counts[("other", "D")] == 60 and counts[("other", "I")] == 60
     assert counts[(None, "D")] == 1
     assert sum(counts.values()) == 3600 + 121
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_format_drift_by_reporter(spark, tables):
+    norms = {
+        "order_key_date": brute.pad_fraction, "trade_key_date": brute.pad_fraction, "event_timestamp": brute.pad_fraction,
+        "price": brute.canonical_decimal, "quantity": brute.canonical_decimal,
+        "leg_details": brute.strip_token_zeros, "symbol": brute.normalize_text,
+    }
+    prod, uat = frame(tables, "prod_order_events"), frame(tables, "uat_order_events")
+    cols = [c for c in prod.columns if c not in ("firm_roe_id", "ingest_ts")]
+    right = collections.defaultdict(list)
+    for r in uat.to_dict("records"):
+        right[r["firm_roe_id"]].append(r)
+    tally = collections.defaultdict(lambda: [0, 0, 0, 0])
+    for a in prod.to_dict("records"):
+        for b in right.get(a["firm_roe_id"], []):
+            raw = any(none(a[c]) != none(b[c]) for c in cols)
+            norm = any(norms.get(c, lambda v: v)(none(a[c])) != norms.get(c, lambda v: v)(none(b[c])) for c in cols)
+            t = tally[none(a["cat_reporter_imid"])]
+            t[0] += 1
+            t[1] += raw
+            t[2] += norm
+            t[3] += raw and not norm
+    want = [(k, *v) for k, v in tally.items()]
+    assert_same_rows(reconcile.format_drift_by_reporter(spark, scale_dir(tables)).collect(), want)

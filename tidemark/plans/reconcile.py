@@ -194,3 +194,34 @@ def mismatch_rate_by_reporter(spark: SparkSession, tables_dir: str) -> DataFrame
         .withColumn("change_rate", F.when(F.col("pairs") > 0, F.col("changed_pairs") / F.col("pairs")))
     )
 
+
+
+def format_drift_by_reporter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reporting firm, event pairs that differ raw and those still differing after normalisation.
+
+    ``format_only_pairs`` counts pairs whose every difference disappears once
+    times, numbers, leg lists and symbols are normalised: formatting drift in
+    a firm's feed rather than real mismatches.  Pairs belong to the
+    production row's firm.  One pairing feeds both comparisons, and the
+    aggregation is partial, so a firm with many events is not one task.
+    """
+    prod, uat = event_sides(spark, tables_dir)
+    pairs, columns = pair_tables(prod, uat, EVENT_KEY, exclude=[LANDING_TIME])
+    paired = F.col(LEFT).isNotNull() & F.col(RIGHT).isNotNull()
+    raw = any_differs(columns)
+    normalized = any_differs(columns, normalizers=EVENT_NORMALIZERS)
+
+    def tally(flag):
+        return F.sum(F.when(flag, 1).otherwise(0)).cast("bigint")
+
+    return (
+        pairs.filter(paired)
+        .select(side(LEFT, "cat_reporter_imid").alias("cat_reporter_imid"), raw.alias("raw"), normalized.alias("norm"))
+        .groupBy("cat_reporter_imid")
+        .agg(
+            F.count(F.lit(1)).alias("pairs"),
+            tally(F.col("raw")).alias("differing_pairs"),
+            tally(F.col("norm")).alias("real_difference_pairs"),
+            tally(F.col("raw") & ~F.col("norm")).alias("format_only_pairs"),
+        )
+    )
