@@ -9,6 +9,7 @@ temporary directory.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -53,6 +54,17 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "tidemark", *parts])
 
 
+def output_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
+    """A stable folder for what a job derives from the tables in ``source_dir``.
+
+    Rerunning a job on the same input rewrites the same table (so weekly
+    tables replace only their weeks), while jobs over different inputs never
+    share a table.
+    """
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return work_dir(spark, "out", tag, *parts)
+
+
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder under the checkpoint root."""
     return work_dir(spark, *parts, uuid.uuid4().hex)

@@ -25,7 +25,9 @@ from tidemark.functions.normalize import (
     to_ascii,
     trim_fraction_zeros,
 )
-from tidemark.io import read_table
+from tidemark.io import output_dir, read_table
+from tidemark.operators.triage import differing_pairs, score_triage, train_triage
+from tidemark.sinks import store_table
 
 CELLS = "comparison_cells"
 LEG_DETAILS = "legDetails"
@@ -181,14 +183,10 @@ def mismatch_triage_classifier(spark: SparkSession, tables_dir: str) -> DataFram
 
     The scored rows are stored as a table and returned from storage.
     """
-    from tidemark.io import work_dir
-    from tidemark.operators.triage import differing_pairs, score_triage, train_triage
-    from tidemark.sinks import store_table
-
     table = cells(spark, tables_dir)
     model = train_triage(table)
-    model.write().overwrite().save(work_dir(spark, "models", "mismatch_triage"))
+    model.write().overwrite().save(output_dir(spark, tables_dir, "models", "mismatch_triage"))
     scored = score_triage(model, differing_pairs(table)).select(
         "order_id", "column_name", "production", "uat", "predicted_label", "p_real"
     )
-    return store_table(scored, work_dir(spark, "reports", "mismatch_triage"))
+    return store_table(scored, output_dir(spark, tables_dir, "reports", "mismatch_triage"))

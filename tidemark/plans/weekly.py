@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.weeks import last_week_end, last_week_start, midnight_text, partition_name, week_start
-from tidemark.io import read_table, work_dir
+from tidemark.io import output_dir, read_table
 from tidemark.operators.weekly import ensure_weekly_partitions, write_week_to_tables, write_weekly
 
 REQUESTS = "partition_requests"
@@ -50,17 +50,17 @@ def weekly_partition_create(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     req = read_table(spark, tables_dir, REQUESTS)
     schema = read_table(spark, tables_dir, PROD).schema
-    return ensure_weekly_partitions(spark, req, schema, work_dir(spark, "weekly_tables"))
+    return ensure_weekly_partitions(spark, req, schema, output_dir(spark, tables_dir, "weekly_tables"))
 
 
 def weekly_event_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store production events by landing week; rows stored per week."""
     prod = read_table(spark, tables_dir, PROD)
-    stored = write_weekly(prod, "ingest_ts", work_dir(spark, "tables", "weekly_events"))
+    stored = write_weekly(prod, "ingest_ts", output_dir(spark, tables_dir, "tables", "weekly_events"))
     return stored.groupBy("week_start").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def weekly_multi_table(spark: SparkSession, tables_dir: str, as_of: str = "2025-04-27") -> DataFrame:
     """Write one week of production and UAT events into their weekly tables."""
     tables = {name: (read_table(spark, tables_dir, name), "ingest_ts") for name in (PROD, UAT)}
-    return write_week_to_tables(tables, as_of, work_dir(spark, "weekly_tables"))
+    return write_week_to_tables(tables, as_of, output_dir(spark, tables_dir, "weekly_tables"))
