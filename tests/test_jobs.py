@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests import brute
 from tests.helpers import assert_same_rows, duckdb_rows, scale_dir
+from tidemark.operators.columns import sort_by_keys
 from tidemark.operators.diff import diff_cells, diff_rows
 from tidemark.operators.upsert import merge_latest
 from tidemark.plans import cells, events, reconcile, streams
@@ -215,7 +216,7 @@ def test_sort_by_keys_orders_as_text(spark):
     assert keys == sorted(keys)
     left = spark.createDataFrame([("9", "a"), ("10", "a")], "k string, v string")
     right = spark.createDataFrame([("9", "b"), ("10", "b")], "k string, v string")
-    report = reconcile.sort_by_keys(diff_cells(left, right, ["k"]), ["k"])
+    report = sort_by_keys(diff_cells(left, right, ["k"]), ["k"])
     assert [r.k for r in report.collect()] == ["10", "9"]
 
 

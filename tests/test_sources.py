@@ -1,7 +1,6 @@
 """CSV sources on small files the tests write, including odd rows."""
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.operators.diff import diff_cells

@@ -9,6 +9,7 @@ from tidemark.functions.compare import (
 from tidemark.functions.normalize import (
     canonical_decimal,
     file_name,
+    nfkc,
     normalize_text,
     pad_fraction,
     pad_sort_tokens,
@@ -20,7 +21,9 @@ from tidemark.functions.normalize import (
 )
 from tidemark.functions.weeks import (
     compact_time,
+    last_week_bounds,
     last_week_end,
+    last_week_range,
     last_week_start,
     midnight_text,
     partition_name,
@@ -35,9 +38,12 @@ __all__ = [
     "differs_or_null",
     "equal_or_null",
     "file_name",
+    "last_week_bounds",
     "last_week_end",
+    "last_week_range",
     "last_week_start",
     "midnight_text",
+    "nfkc",
     "normalize_text",
     "pad_fraction",
     "pad_sort_tokens",

@@ -42,6 +42,14 @@ def last_week_start(as_of: ColumnOrName) -> Column:
     return F.date_sub(last_week_end(as_of), 7)
 
 
+def last_week_range(as_of: ColumnOrName) -> Column:
+    """struct<start_ts, end_ts> of the last complete week, as 'YYYY-MM-DD 00:00:00'."""
+    return F.struct(
+        midnight_text(last_week_start(as_of)).alias("start_ts"),
+        midnight_text(last_week_end(as_of)).alias("end_ts"),
+    )
+
+
 def midnight_text(d: ColumnOrName) -> Column:
     """A date written 'YYYY-MM-DD 00:00:00'."""
     return F.concat(F.date_format(_col(d), "yyyy-MM-dd"), F.lit(" 00:00:00"))

@@ -8,12 +8,12 @@ alone is not mistaken for change.  All are single projections: no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.compare import differs_loose, differs_null_safe, differs_or_null, equal_or_null
+from tidemark.functions.compare import differs_loose, differs_null_safe, differs_or_null
 from tidemark.functions.normalize import (
     canonical_decimal,
     normalize_text,
@@ -26,13 +26,14 @@ from tidemark.functions.normalize import (
     trim_fraction_zeros,
 )
 from tidemark.io import output_dir, read_table
+from tidemark.operators.columns import column_rule, equal_after_normalize, normalize_where
 from tidemark.operators.triage import differing_pairs, score_triage, train_triage
 from tidemark.sinks import store_table
 
 CELLS = "comparison_cells"
 LEG_DETAILS = "legDetails"
 
-# Rule per compared column for normalize_where; other names pass unchanged.
+# Rule per compared column; other names pass unchanged.
 COLUMN_RULES: dict[str, Callable[[Column], Column]] = {
     LEG_DETAILS: strip_token_zeros,
     "price": canonical_decimal,
@@ -64,38 +65,10 @@ def differs_loose_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flag_differences(cells(spark, tables_dir), differs_loose)
 
 
-def column_rule(rules: Mapping[str, Callable[[Column], Column]], name_col: str = "column_name"):
-    """Normalised copies of ``production`` and ``uat``, the rule chosen by column name.
-
-    Names are matched exactly; rows naming no rule keep their raw values.
-    Returns a function of a value Column, for use in any projection.
-    """
-    def apply(value: Column) -> Column:
-        out = None
-        for name, fn in rules.items():
-            cond = F.col(name_col) == F.lit(name)
-            out = F.when(cond, fn(value)) if out is None else out.when(cond, fn(value))
-        return value if out is None else out.otherwise(value)
-
-    return apply
-
-
 def normalized_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long table with both sides normalised by the compared column's rule."""
-    norm = column_rule(COLUMN_RULES)
-    return cells(spark, tables_dir).select(
-        "order_id",
-        "column_name",
-        norm(F.col("production")).alias("production_normalized"),
-        norm(F.col("uat")).alias("uat_normalized"),
-    )
-
-
-def equal_after_normalize(df: DataFrame, a: str, b: str, fn: Callable[[Column], Column]) -> DataFrame:
-    """Add ``<a>_normalized``, ``<b>_normalized`` and a three-valued ``is_equal``."""
-    return df.withColumns(
-        {f"{a}_normalized": fn(F.col(a)), f"{b}_normalized": fn(F.col(b))}
-    ).withColumn("is_equal", equal_or_null(F.col(f"{a}_normalized"), F.col(f"{b}_normalized")))
+    table = normalize_where(cells(spark, tables_dir), COLUMN_RULES)
+    return table.select("order_id", "column_name", "production_normalized", "uat_normalized")
 
 
 def price_equality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,16 +80,8 @@ def price_equality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _leg_check(spark: SparkSession, tables_dir: str, fn: Callable[[Column], Column]) -> DataFrame:
-    rule = column_rule({LEG_DETAILS: fn})
-    out = cells(spark, tables_dir).select(
-        "order_id",
-        "column_name",
-        "production",
-        "uat",
-        rule(F.col("production")).alias("production_normalized"),
-        rule(F.col("uat")).alias("uat_normalized"),
-    )
-    return out.withColumn("is_equal", equal_or_null(F.col("production_normalized"), F.col("uat_normalized")))
+    table = cells(spark, tables_dir).select("order_id", "column_name", "production", "uat")
+    return equal_after_normalize(table, "production", "uat", column_rule({LEG_DETAILS: fn}))
 
 
 def legdetails_equality_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,13 +110,9 @@ def legdetails_sorted_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _all_rows_check(spark: SparkSession, tables_dir: str, fn: Callable[[Column], Column]) -> DataFrame:
-    out = cells(spark, tables_dir).select(
-        "order_id",
-        "column_name",
-        fn(F.col("production")).alias("production_normalized"),
-        fn(F.col("uat")).alias("uat_normalized"),
-    )
-    return out.withColumn("is_equal", equal_or_null(F.col("production_normalized"), F.col("uat_normalized")))
+    table = cells(spark, tables_dir).select("order_id", "column_name", "production", "uat")
+    out = equal_after_normalize(table, "production", "uat", fn)
+    return out.select("order_id", "column_name", "production_normalized", "uat_normalized", "is_equal")
 
 
 def text_normalized_equality(spark: SparkSession, tables_dir: str) -> DataFrame:

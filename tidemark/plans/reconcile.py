@@ -25,6 +25,7 @@ from tidemark.operators.diff import (
     diff_rows,
     pair_tables,
 )
+from tidemark.operators.columns import sort_by_keys
 from tidemark.operators.pairing import LEFT, RIGHT, side
 from tidemark.sinks import store_table
 
@@ -61,14 +62,6 @@ def order_event_cell_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_table(event_cell_diff(prod, uat), output_dir(spark, tables_dir, "reports", "order_event_cell_diff"))
 
 
-def sort_by_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Order a finished report by its keys, ascending as text, NULLs first.
-
-    Sorting belongs on the report: a sort before a join is thrown away.
-    """
-    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
-
-
 def sorted_event_cell_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The event cell report ordered by event id, as analysts read it."""
     prod, uat = event_sides(spark, tables_dir)
