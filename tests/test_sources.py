@@ -73,3 +73,40 @@ def test_empty_files_are_listed_and_digested(spark, tmp_path):
     (tmp_path / "no_archives").mkdir()
     (tmp_path / "no_archives" / "readme.txt").write_bytes(b"x")
     assert list_archives(spark, str(tmp_path / "no_archives")).count() == 0
+
+
+def _tar(entries, gzip=False):
+    import io
+    import tarfile
+
+    buf = io.BytesIO()
+    with tarfile.open(fileobj=buf, mode="w:gz" if gzip else "w") as tf:
+        for name, data in entries:
+            if data is None:
+                info = tarfile.TarInfo(name)
+                info.type = tarfile.DIRTYPE
+                tf.addfile(info)
+            else:
+                info = tarfile.TarInfo(name)
+                info.size = len(data)
+                tf.addfile(info, io.BytesIO(data))
+    return buf.getvalue()
+
+
+def test_archives_read_from_bytes_and_by_path_agree(spark, tmp_path):
+    from tidemark.sources.archives import archive_entries
+    from tidemark.sources.files import binary_files
+
+    every_byte = bytes(range(256))
+    (tmp_path / "a.tar").write_bytes(_tar([("x.csv", b"1,2\n"), ("d", None), ("d/y.csv", b"3"), ("z.txt", b"")]))
+    (tmp_path / "b.tar.gz").write_bytes(_tar([("x.csv", b"9"), ("all.bin", every_byte), ("x.csv", b"again")], gzip=True))
+    (tmp_path / "notes.txt").write_bytes(b"not an archive")
+    files = binary_files(spark, str(tmp_path), "*{.tar,.tar.gz}")
+    from_bytes = sorted(tuple(r) for r in archive_entries(files).collect())
+    by_path = sorted(tuple(r) for r in archive_entries(files, large_bytes=0).collect())
+    assert from_bytes == by_path
+    import hashlib
+
+    assert ("b.tar.gz", 1, "all.bin", 256, hashlib.sha256(every_byte).hexdigest()) in from_bytes
+    assert [r[2] for r in from_bytes if r[0] == "a.tar"] == ["x.csv", "d/y.csv", "z.txt"]
+    assert [r[1] for r in from_bytes if r[0] == "b.tar.gz"] == [0, 1, 2]
