@@ -407,3 +407,27 @@ def test_format_drift_by_reporter(spark, tables):
             t[3] += raw and not norm
     want = [(k, *v) for k, v in tally.items()]
     assert_same_rows(reconcile.format_drift_by_reporter(spark, scale_dir(tables)).collect(), want)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_match_monitor_alerts_only_unmatched_events(spark, tables):
+    wait = dt.timedelta(hours=1)
+    prod, uat = frame(tables, "prod_order_events"), frame(tables, "uat_order_events")
+    sides = {"prod": prod, "uat": uat}
+    times = {
+        name: collections.defaultdict(list, {k: list(g.ingest_ts) for k, g in df.groupby("firm_roe_id")})
+        for name, df in sides.items()
+    }
+    unmatched = set()
+    for name, other, missing in (("prod", "uat", "uat"), ("uat", "prod", "prod")):
+        for r in sides[name].itertuples():
+            partners = times[other].get(r.firm_roe_id, [])
+            if not any(abs(t - r.ingest_ts) <= wait for t in partners):
+                unmatched.add((r.firm_roe_id, missing, r.ingest_ts.to_pydatetime()))
+    alerts = streams.streaming_uat_match_monitor(spark, scale_dir(tables)).collect()
+    got = {(a.firm_roe_id, a.missing_on, a.seen_at) for a in alerts}
+    assert got <= unmatched
+    final_watermark = min(prod.ingest_ts.max(), uat.ingest_ts.max()).to_pydatetime() - wait
+    settled = {u for u in unmatched if u[2] + wait < final_watermark - dt.timedelta(minutes=1)}
+    assert settled <= got
+    assert len(got) > 0
