@@ -431,3 +431,13 @@ def test_match_monitor_alerts_only_unmatched_events(spark, tables):
     settled = {u for u in unmatched if u[2] + wait < final_watermark - dt.timedelta(minutes=1)}
     assert settled <= got
     assert len(got) > 0
+
+
+def test_null_safe_keys(spark):
+    left = spark.createDataFrame([(None, "x", "a"), (1, None, "b"), (2, "k", "c")], "k1 int, k2 string, v string")
+    right = spark.createDataFrame([(None, "x", "A"), (1, None, "b"), (3, "k", "d")], "k1 int, k2 string, v string")
+    strict = sorted((r.k1 or 0, r.k2 or "", r.diff) for r in diff_rows(left, right, ["k1", "k2"]).collect())
+    assert strict == [(0, "x", "D"), (0, "x", "I"), (1, "", "D"), (1, "", "I"), (2, "k", "D"), (3, "k", "I")]
+    for unique in (False, True):
+        safe = diff_rows(left, right, ["k1", "k2"], null_safe_keys=True, unique_keys=unique).collect()
+        assert sorted((r.k1 or 0, r.k2 or "", r.diff) for r in safe) == [(0, "x", "C"), (2, "k", "D"), (3, "k", "I")]

@@ -72,12 +72,14 @@ def pair_tables(
     as_text: bool = True,
     normalizers: Mapping[str, Normalizer] | None = None,
     unique_keys: bool = False,
+    null_safe_keys: bool = False,
 ) -> tuple[DataFrame, list[str]]:
     """Validate both sides and pair them; returns the pairs and value columns.
 
     With ``unique_keys`` the comparison fails before it starts when a key is
     held by more than one row on either side, instead of multiplying pairs;
-    once checked, the pairing uses a single full outer join.
+    once checked, the pairing uses a single full outer join.  With
+    ``null_safe_keys`` NULL key parts match each other.
 
     ``columns`` defaults to every left column that is neither a key nor in
     ``exclude``.  Only raw values travel through the shuffle; normalisers
@@ -92,7 +94,9 @@ def pair_tables(
     if unique_keys:
         require_unique_keys(left, keys, "left")
         require_unique_keys(right, keys, "right")
-    return pair_rows(left, right, keys, _fields(columns, as_text), keys_unique=unique_keys), columns
+    fields = _fields(columns, as_text)
+    pairs = pair_rows(left, right, keys, fields, keys_unique=unique_keys, null_safe_keys=null_safe_keys)
+    return pairs, columns
 
 
 def cells_of_pairs(
@@ -145,13 +149,14 @@ def diff_cells(
     differs: Differs = differs_null_safe,
     normalizers: Mapping[str, Normalizer] | None = None,
     unique_keys: bool = False,
+    null_safe_keys: bool = False,
 ) -> DataFrame:
     """Cell report: one row per (pair, value column) whose values differ.
 
     Values are compared as text after the optional per-column normalisers and
     reported raw.  A one-sided row gives a row for each non-NULL value.
     """
-    pairs, columns = pair_tables(left, right, keys, columns, exclude, True, normalizers, unique_keys)
+    pairs, columns = pair_tables(left, right, keys, columns, exclude, True, normalizers, unique_keys, null_safe_keys)
     return cells_of_pairs(pairs, keys, columns, differs, normalizers)
 
 
@@ -219,6 +224,7 @@ def diff_rows(
     differs: Differs = differs_null_safe,
     normalizers: Mapping[str, Normalizer] | None = None,
     unique_keys: bool = False,
+    null_safe_keys: bool = False,
 ) -> DataFrame:
     """Row report: diff code, keys, then left_X and right_X per value column.
 
@@ -226,7 +232,7 @@ def diff_rows(
     ``with_changed_columns`` a comma-joined list of differing names follows
     the code; for D and I rows it lists the present side's non-NULL columns.
     """
-    pairs, columns = pair_tables(left, right, keys, columns, exclude, as_text, normalizers, unique_keys)
+    pairs, columns = pair_tables(left, right, keys, columns, exclude, as_text, normalizers, unique_keys, null_safe_keys)
     return rows_of_pairs(pairs, keys, columns, with_changed_columns, differs, normalizers)
 
 

@@ -64,6 +64,7 @@ def pair_rows(
     left_fields: dict[str, Column],
     right_fields: dict[str, Column] | None = None,
     keys_unique: bool = False,
+    null_safe_keys: bool = False,
 ) -> DataFrame:
     """Pair rows by equal keys, keeping unmatched rows of both sides.
 
@@ -71,12 +72,15 @@ def pair_rows(
     over each side (by default the same expressions on both sides).  Returns
     ``keys``, ``_l`` and ``_r``.  Pass ``keys_unique`` only when each key is
     known to be held by at most one row per side: no key can then be hot,
-    and a single full outer join is cheapest.
+    and a single full outer join is cheapest.  With ``null_safe_keys`` a
+    NULL key part matches a NULL key part.
     """
     keys = list(keys)
     right_fields = left_fields if right_fields is None else right_fields
     lp = _pack(left, keys, left_fields, LEFT)
     rp = _pack(right, keys, right_fields, RIGHT)
+    if null_safe_keys:
+        return _pair_null_safe(lp, rp, keys, keys_unique)
     if keys_unique:
         return lp.join(rp, on=keys, how="full")
 
@@ -97,6 +101,29 @@ def pair_rows(
     return matched.unionByName(l_only).unionByName(r_only)
 
 
+def _pair_null_safe(lp: DataFrame, rp: DataFrame, keys: list[str], keys_unique: bool) -> DataFrame:
+    """pair_rows where NULL key parts match: the same three parts with ``<=>`` keys.
+
+    Spark plans ``<=>`` as an equi-join on (value, is-NULL) pairs, so the
+    joins still hash-partition and stay splittable.
+    """
+    lk = lp.select(*[qcol(k).alias(f"_lk{i}") for i, k in enumerate(keys)], LEFT)
+    rk = rp.select(*[qcol(k).alias(f"_rk{i}") for i, k in enumerate(keys)], RIGHT)
+    cond = reduce(lambda a, b: a & b, [F.col(f"_lk{i}").eqNullSafe(F.col(f"_rk{i}")) for i in range(len(keys))])
+    merged_keys = [F.coalesce(F.col(f"_lk{i}"), F.col(f"_rk{i}")).alias(k) for i, k in enumerate(keys)]
+    if keys_unique:
+        return lk.join(rk, cond, "full").select(*merged_keys, LEFT, RIGHT)
+    matched = lk.join(rk, cond, "inner")
+    l_only = lk.join(rk.select(*[f"_rk{i}" for i in range(len(keys))]).distinct(), cond, "left_anti")
+    r_only = rk.join(lk.select(*[f"_lk{i}" for i in range(len(keys))]).distinct(), cond, "left_anti")
+    l_type, r_type = lk.schema[LEFT].dataType, rk.schema[RIGHT].dataType
+    return (
+        matched.select(*merged_keys, LEFT, RIGHT)
+        .unionByName(l_only.select(*[F.col(f"_lk{i}").alias(k) for i, k in enumerate(keys)], LEFT, F.lit(None).cast(r_type).alias(RIGHT)))
+        .unionByName(r_only.select(*[F.col(f"_rk{i}").alias(k) for i, k in enumerate(keys)], F.lit(None).cast(l_type).alias(LEFT), RIGHT))
+    )
+
+
 def side(struct_name: str, field: str) -> Column:
     """A field of one side's struct; NULL when that side is absent."""
     return F.col(struct_name).getField(field)
