@@ -441,3 +441,13 @@ def test_null_safe_keys(spark):
     for unique in (False, True):
         safe = diff_rows(left, right, ["k1", "k2"], null_safe_keys=True, unique_keys=unique).collect()
         assert sorted((r.k1 or 0, r.k2 or "", r.diff) for r in safe) == [(0, "x", "C"), (2, "k", "D"), (3, "k", "I")]
+
+
+def test_row_fingerprint_tells_rows_apart(spark):
+    from tidemark.streaming.landing import row_fingerprint
+
+    rows = [("a,b", None), ("a", "b,"), ("a", "b"), (None, "-"), ("-", None), ("", None), (None, ""), (None, None), ("a", "b")]
+    df = spark.createDataFrame(rows, "x string, y string")
+    prints = [r[0] for r in df.select(row_fingerprint(["x", "y"])).collect()]
+    assert len(set(prints)) == len(set(rows))
+    assert prints[2] == prints[-1]

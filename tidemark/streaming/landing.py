@@ -2,8 +2,12 @@
 
 Each micro-batch drops rows repeated within it and rows already stored by an
 earlier batch, then writes the rest into partitions (week_start,
-landing_batch), where landing_batch names the stream and the batch number.  Only the weeks a batch touches are read to find earlier
-copies, and partition pruning keeps that read small.  Because a batch writes
+landing_batch), where landing_batch names the stream and the batch number.
+Every stored row carries a fingerprint: SHA-256 over an unambiguous encoding
+of all its columns (length-prefixed text, NULL marked apart), so two rows
+share a fingerprint exactly when they are equal, barring a SHA-256
+collision.  To find earlier copies a batch reads only the fingerprint column
+of the weeks it touches, never the stored rows themselves.  Because a batch writes
 only its own ``landing_batch`` partitions with dynamic overwrite, a batch
 replayed after a failure replaces its earlier attempt instead of adding to
 it; the stream checkpoint records which input was taken.  No watermark is
@@ -13,9 +17,8 @@ involved, so no row is ever dropped as late.
 from __future__ import annotations
 
 import hashlib
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.weeks import week_start
@@ -23,10 +26,21 @@ from tidemark.io import path_exists
 
 BATCH_COLUMN = "landing_batch"
 WEEK_COLUMN = "week_start"
+FINGERPRINT = "row_fingerprint"
 
 
-def _same_row(left: DataFrame, right: DataFrame, columns: list[str]):
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
+def row_fingerprint(columns: list[str]) -> Column:
+    """SHA-256 (32 bytes) of all columns, encoded so that distinct rows differ.
+
+    Each value is written as its text length, ':' and its text; NULL is '-'.
+    """
+    parts = [
+        F.when(F.col(c).isNull(), F.lit("-")).otherwise(
+            F.concat(F.length(F.col(c).cast("string")).cast("string"), F.lit(":"), F.col(c).cast("string"))
+        )
+        for c in columns
+    ]
+    return F.unhex(F.sha2(F.concat_ws(",", *parts), 256))
 
 
 def batch_tag(stream_tag: str, batch_id: int) -> str:
@@ -46,18 +60,21 @@ def land_batch(batch: DataFrame, batch_id: int, table_path: str, ts_col: str, ta
     earlier attempt of this very batch are replaced.
     """
     spark = batch.sparkSession
-    columns = batch.columns
     this_batch = batch_tag(tag, batch_id)
-    rows = batch.dropDuplicates().withColumn(WEEK_COLUMN, week_start(F.col(ts_col)))
+    rows = (
+        batch.withColumn(FINGERPRINT, row_fingerprint(batch.columns))
+        .dropDuplicates([FINGERPRINT])
+        .withColumn(WEEK_COLUMN, week_start(F.col(ts_col)))
+    )
     if path_exists(spark, table_path):
         # The weeks of one batch: a short list that prunes the read to them.
         weeks = [r[WEEK_COLUMN] for r in rows.select(WEEK_COLUMN).distinct().collect()]
         earlier = (
             spark.read.parquet(table_path)
             .filter((F.col(BATCH_COLUMN) != this_batch) & F.col(WEEK_COLUMN).isin(weeks))
-            .select(*columns)
+            .select(WEEK_COLUMN, FINGERPRINT)
         )
-        rows = rows.join(earlier, _same_row(rows, earlier, columns), "left_anti")
+        rows = rows.join(earlier, [WEEK_COLUMN, FINGERPRINT], "left_anti")
     (
         rows.withColumn(BATCH_COLUMN, F.lit(this_batch))
         .write.mode("overwrite")
@@ -79,5 +96,5 @@ def land_events(stream: DataFrame, table_path: str, checkpoint_path: str, ts_col
 
 
 def landed_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The landed rows with their week, without the batch bookkeeping column."""
-    return spark.read.parquet(table_path).drop(BATCH_COLUMN)
+    """The landed rows with their week, without the bookkeeping columns."""
+    return spark.read.parquet(table_path).drop(BATCH_COLUMN, FINGERPRINT)
