@@ -11,7 +11,7 @@ from tidemark.functions import normalize, weeks
 
 PIECES = st.sampled_from(["0", "1", "9", "10", ".", "|", "@", "000000", ".000000", "-", "a", " ", "\xa0", "\N{LATIN SMALL LIGATURE FI}"])
 TEXT = st.lists(PIECES, max_size=12).map("".join)
-SETTINGS = settings(max_examples=1, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
 
 
 def _apply(spark, fn, values):
