@@ -29,6 +29,7 @@ from tidemark.operators.pairing import (
     LEFT,
     RIGHT,
     pair_rows,
+    present_values,
     qcol,
     require_columns,
     side,
@@ -260,11 +261,11 @@ def diff_messages(
     """
     pairs, columns = pair_tables(left, right, keys, columns, exclude)
     msgs = [
-        F.when(differs_loose(side(LEFT, c), side(RIGHT, c)), message(c, side(LEFT, c), side(RIGHT, c)))
+        (differs_loose(side(LEFT, c), side(RIGHT, c)), message(c, side(LEFT, c), side(RIGHT, c)))
         for c in columns
     ]
     return (
-        pairs.select(*_key_values(keys), F.array_compact(F.array(*msgs)).alias("differences"))
+        pairs.select(*_key_values(keys), present_values(msgs).alias("differences"))
         .filter(F.size("differences") > 0)
     )
 

@@ -127,3 +127,14 @@ def _pair_null_safe(lp: DataFrame, rp: DataFrame, keys: list[str], keys_unique:
 def side(struct_name: str, field: str) -> Column:
     """A field of one side's struct; NULL when that side is absent."""
     return F.col(struct_name).getField(field)
+
+
+def present_values(pairs: list[tuple[Column, Column]], element_type: str = "string") -> Column:
+    """The values whose condition holds, in order, as an array.
+
+    Each (condition, value) becomes a zero- or one-element array and the
+    arrays are concatenated: native expressions, no lambda, so the projection
+    stays in generated code.
+    """
+    empty = F.array().cast(f"array<{element_type}>")
+    return F.concat(*[F.when(cond, F.array(value)).otherwise(empty) for cond, value in pairs])

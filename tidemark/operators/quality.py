@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.pairing import qcol
+from tidemark.operators.pairing import present_values, qcol
 
 
 def exact_duplicates(df: DataFrame, count_name: str = "copies") -> DataFrame:
@@ -51,5 +51,4 @@ def failed_rules(rules: Sequence[tuple[str, Column]]) -> Column:
     Each rule is (name, condition that holds for a valid row); a NULL
     condition counts as failed.
     """
-    flags = [F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)) for name, ok in rules]
-    return F.array_compact(F.array(*flags))
+    return present_values([(~F.coalesce(ok, F.lit(False)), F.lit(name)) for name, ok in rules])
