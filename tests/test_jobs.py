@@ -451,3 +451,31 @@ def test_row_fingerprint_tells_rows_apart(spark):
     prints = [r[0] for r in df.select(row_fingerprint(["x", "y"])).collect()]
     assert len(set(prints)) == len(set(rows))
     assert prints[2] == prints[-1]
+
+
+def test_partitioned_merge_is_split_and_order_independent(spark):
+    from importlib import resources
+
+    from tidemark.plans.events import current_events
+
+    prod = spark.read.parquet(f"{scale_dir('odd')}/prod_order_events.parquet")
+    a, b, c = prod.randomSplit([0.3, 0.3, 0.4], seed=9)
+    table = fresh_dir(spark, "test", "merge_partitioned")
+    for batch in (b, c, a, c):
+        final = current_events(batch, table)
+    sql = resources.files("tidemark.plans").joinpath("current_event_upsert.sql").read_text()
+    want = duckdb_rows(sql, scale_dir("odd"))
+    assert_same_rows(final.drop("id_week").select(*prod.columns).collect(), want)
+
+
+def test_partitioned_merge_keeps_keys_without_a_partition_value(spark):
+    from tidemark.plans.events import current_events
+
+    def batch(rows):
+        return spark.createDataFrame(rows, "firm_roe_id string, ingest_ts timestamp_ntz, v string")
+
+    table = fresh_dir(spark, "test", "merge_null_partition")
+    current_events(batch([("bad-id", dt.datetime(2025, 1, 1), "old"), ("20250105_A", dt.datetime(2025, 1, 5), "a")]), table)
+    current_events(batch([("bad-id", dt.datetime(2025, 1, 2), "new")]), table)
+    final = current_events(batch([("bad-id", dt.datetime(2024, 12, 1), "older")]), table)
+    assert sorted((r.firm_roe_id, r.v) for r in final.collect()) == [("20250105_A", "a"), ("bad-id", "new")]

@@ -7,20 +7,25 @@ partially before the shuffle, so a key with many rows never gathers in one
 task.  Because ``max`` is associative and commutative, merging batches in any
 split or order, or merging a batch twice, gives the same table.
 
-A table is a folder of versions ``v=000001``, ``v=000002`` ...; each merge
-writes the next version from the latest complete one and the batch, so a
-merge that dies leaves the previous version intact.
+Two table layouts are offered.  ``merge_latest`` keeps a folder of versions
+``v=000001``, ``v=000002`` ...; each merge writes the next version from the
+latest complete one and the batch, so a merge that dies leaves the previous
+version intact, at the cost of rewriting the table.  ``merge_latest_partitioned``
+partitions the table by a column derived from the key (such as the week of
+a date inside the id) and rewrites only the partitions a batch touches, so
+batches of recent rows cost the size of the recent partitions, not of the
+table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tidemark.io import list_dirs, path_exists
+from tidemark.io import checkpoint_root, list_dirs, path_exists
 from tidemark.operators.pairing import qcol
 
 VERSION_PREFIX = "v="
@@ -83,3 +88,43 @@ def merge_latest(batch: DataFrame, table_path: str, key: str, order_by: Sequence
     target = f"{table_path}/{VERSION_PREFIX}{number:06d}"
     latest_per_key(merged_input, key, order_by).write.mode("error").parquet(target)
     return spark.read.parquet(target)
+
+
+def merge_latest_partitioned(
+    batch: DataFrame,
+    table_path: str,
+    key: str,
+    order_by: Sequence[str],
+    partition_of: Callable[[Column], Column],
+    partition_col: str = "key_partition",
+) -> DataFrame:
+    """Merge ``batch`` into a table partitioned by ``partition_of(key)``; return the table.
+
+    Only partitions holding the batch's keys are read, merged and replaced
+    (dynamic partition overwrite); the others are not touched.  Because the
+    partition depends on the key alone, a key always lives in one partition
+    and the result does not depend on how rows are split into batches.  The
+    merged partitions are checkpointed to the shared checkpoint folder first,
+    so the write never reads the files it replaces, and a lost executor only
+    repeats its own tasks.
+    """
+    spark = batch.sparkSession
+    checkpoint_root(spark)
+    rows = batch.withColumn(partition_col, partition_of(qcol(key)))
+    if path_exists(spark, table_path):
+        # Partitions of one batch: a list bounded by the partitioning, not the data.
+        touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
+        present = [t for t in touched if t is not None]
+        wanted = F.col(partition_col).isin(present) if present else F.lit(False)
+        if len(present) < len(touched):
+            wanted = wanted | F.col(partition_col).isNull()
+        current = spark.read.parquet(table_path).filter(wanted)
+        rows = current.unionByName(rows)
+    merged = latest_per_key(rows, key, order_by).checkpoint()
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(table_path)
+    )
+    return spark.read.parquet(table_path)
