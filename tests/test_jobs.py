@@ -479,3 +479,12 @@ def test_partitioned_merge_keeps_keys_without_a_partition_value(spark):
     current_events(batch([("bad-id", dt.datetime(2025, 1, 2), "new")]), table)
     final = current_events(batch([("bad-id", dt.datetime(2024, 12, 1), "older")]), table)
     assert sorted((r.firm_roe_id, r.v) for r in final.collect()) == [("20250105_A", "a"), ("bad-id", "new")]
+
+
+def test_key_only_tables_and_mismatched_key_types(spark):
+    left = spark.createDataFrame([(1,), (2,)], "k int")
+    right = spark.createDataFrame([(2,), (3,)], "k int")
+    assert sorted(tuple(r) for r in diff_rows(left, right, ["k"]).collect()) == [("D", 1), ("I", 3)]
+    left = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    right = spark.createDataFrame([("1", "a"), ("x", "b")], "k string, v string")
+    assert sorted(tuple(r) for r in diff_rows(left, right, ["k"]).collect()) == [("D", "2", "b", None), ("I", "x", None, "b")]

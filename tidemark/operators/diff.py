@@ -64,6 +64,19 @@ def _compared(name: str, normalizers: Mapping[str, Normalizer] | None) -> tuple[
     return (fn(a), fn(b)) if fn else (a, b)
 
 
+def _align_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Keep key types that agree; compare keys whose types differ as text.
+
+    An implicit cast between, say, a string and a number key would fail on
+    the first non-numeric value under ANSI rules.
+    """
+    for k in keys:
+        if left.schema[k].dataType != right.schema[k].dataType:
+            left = left.withColumn(k, qcol(k).cast("string"))
+            right = right.withColumn(k, qcol(k).cast("string"))
+    return left, right
+
+
 def pair_tables(
     left: DataFrame,
     right: DataFrame,
@@ -92,6 +105,7 @@ def pair_tables(
     missing = [c for c in (normalizers or {}) if c not in columns]
     if missing:
         raise ValueError(f"normalisers for columns that are not compared: {missing}")
+    left, right = _align_key_types(left, right, keys)
     if unique_keys:
         require_unique_keys(left, keys, "left")
         require_unique_keys(right, keys, "right")
