@@ -488,3 +488,22 @@ def test_key_only_tables_and_mismatched_key_types(spark):
     left = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
     right = spark.createDataFrame([("1", "a"), ("x", "b")], "k string, v string")
     assert sorted(tuple(r) for r in diff_rows(left, right, ["k"]).collect()) == [("D", "2", "b", None), ("I", "x", None, "b")]
+
+
+def test_weekly_counts_restart_neither_double_counts_nor_loses(spark, tmp_path):
+    from tidemark.streaming.counts import counts_table, keep_weekly_counts
+    from tidemark.streaming.sources import parquet_stream
+
+    src = str(tmp_path / "src")
+    prod = spark.read.parquet(f"{scale_dir('odd')}/prod_order_events.parquet")
+    first, second = prod.randomSplit([0.6, 0.4], seed=4)
+    first.write.parquet(src)
+    out = fresh_dir(spark, "test", "weekly_counts")
+    keep_weekly_counts(parquet_stream(spark, src, max_files_per_trigger=1), f"{out}/t", f"{out}/cp").awaitTermination()
+    second.write.mode("append").parquet(src)
+    keep_weekly_counts(parquet_stream(spark, src, max_files_per_trigger=1), f"{out}/t", f"{out}/cp").awaitTermination()
+    got = {r.week_start: r.events for r in counts_table(spark, f"{out}/t").collect()}
+    from tidemark.functions.weeks import week_start
+
+    want = {r.w: r["count"] for r in prod.groupBy(week_start("ingest_ts").alias("w")).count().collect()}
+    assert got == want
