@@ -28,7 +28,7 @@ from tidemark.functions.weeks import (
     week_start,
 )
 from tidemark.io import make_dirs, path_exists, write_bytes
-from tidemark.sinks import cluster_by_time, store_table
+from tidemark.sinks import rebalance_for_write, store_table
 
 WEEK_COLUMN = "week_start"
 
@@ -55,7 +55,7 @@ def write_weekly(df: DataFrame, ts_col: str, path: str, as_of: str | None = None
     absent from the input keep their contents.
     """
     rows = in_last_week(df, ts_col, as_of) if as_of else df
-    rows = cluster_by_time(with_week(rows, ts_col), ts_col)
+    rows = rebalance_for_write(with_week(rows, ts_col), WEEK_COLUMN)
     return store_table(rows, path, partition_by=[WEEK_COLUMN], replace_partitions_only=True)
 
 

@@ -42,14 +42,13 @@ def store_table(
     return df.sparkSession.read.schema(StructType(data + parts)).parquet(path)
 
 
-def cluster_by_time(df: DataFrame, ts_col: str) -> DataFrame:
-    """Range-partition rows by time before a time-partitioned write.
-
-    Each task then holds a contiguous stretch of time and writes files for
-    one or two periods, instead of every task writing a small file for every
-    period.  Range bounds come from a sample, so a busy period is split over
-    several tasks; a hash of the row breaks ties, so even one timestamp
-    holding a large share of rows is split.
+def rebalance_for_write(df: DataFrame, partition_col: str) -> DataFrame:
+    """Shuffle rows by their output partition before a partitioned write.
+
+    The REBALANCE hint hash-partitions by ``partition_col`` so each task
+    writes files for one partition value, and lets adaptive execution split a
+    value holding many rows (a busy week) over several tasks and merge small
+    ones, so file sizes stay even.  Unlike range partitioning it needs no
+    sampling pass over the input.
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    return df.repartitionByRange(F.col(ts_col), row_hash)
+    return df.hint("rebalance", partition_col)
