@@ -145,7 +145,7 @@ def reconciliation_weekly_report(spark: SparkSession, tables_dir: str) -> DataFr
     prod, uat = event_sides(spark, tables_dir)
     report = normalized_event_cell_diff(prod, uat).withColumn("week_start", id_week_start(F.col("firm_roe_id")))
     path = output_dir(spark, tables_dir, "reports", "reconciliation_weekly_report")
-    return store_table(report, path, partition_by=["week_start"], replace_partitions_only=True)
+    return store_table(report, path, partition_by=["week_start"], replace_partitions_only=True, rebalance=True)
 
 
 def mismatch_counts_by_column(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,14 +21,20 @@ def store_table(
     path: str,
     partition_by: Sequence[str] = (),
     replace_partitions_only: bool = False,
+    rebalance: bool = False,
 ) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the stored table.
 
     With ``partition_by`` the table is partitioned by those columns.  With
     ``replace_partitions_only`` an existing table keeps every partition the
     new rows do not touch (dynamic partition overwrite); otherwise the whole
-    table is replaced.
+    table is replaced.  With ``rebalance`` rows are first shuffled by the
+    partition columns (see ``rebalance_for_write``), which keeps the number of
+    files per partition proportional to its size when there are many
+    partition values.
     """
+    if rebalance and partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
