@@ -70,7 +70,8 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return work_dir(spark, *parts, uuid.uuid4().hex)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """(Hadoop FileSystem, Hadoop Path) for a path or URI, via the JVM."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -78,13 +79,13 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the Hadoop file system."""
-    fs, jpath = _hadoop_fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path``; empty when it does not exist."""
-    fs, jpath = _hadoop_fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     if not fs.exists(jpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
@@ -92,7 +93,7 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 def make_dirs(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
-    fs, jpath = _hadoop_fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     fs.mkdirs(jpath)
 
 
@@ -102,7 +103,7 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     Written under a temporary name and renamed, so readers never see a
     partial file.
     """
-    fs, jpath = _hadoop_fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(jpath.getParent(), f"_tmp-{uuid.uuid4().hex}")
     out = fs.create(tmp, True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.io import _hadoop_fs
+from tidemark.io import hadoop_fs
 
 
 def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -18,7 +18,7 @@ def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    fs, jpath = _hadoop_fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     if fs.getFileStatus(jpath).isFile():
         return reader.option("pathGlobFilter", jpath.getName()).parquet(jpath.getParent().toString())
     return reader.parquet(path)
