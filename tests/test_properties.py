@@ -51,3 +51,44 @@ def test_week_start_matches_python(spark, days):
     got = [r[0] for r in df.select(weeks.week_start("d")).collect()]
     assert got == [d - dt.timedelta(days=(d.weekday() + 1) % 7) for d in days]
     assert [weeks.last_week_bounds(d)[1] for d in days] == got
+
+
+KEYS = st.one_of(st.none(), st.sampled_from(["a", "b", "c", "d"]))
+VALUES = st.one_of(st.none(), st.sampled_from(["x", "y", "X", " x "]))
+TABLE = st.lists(st.tuples(KEYS, VALUES, VALUES), max_size=12)
+
+
+def _brute_pairs(left, right):
+    pairs = []
+    for lk in {r[0] for r in left} | {r[0] for r in right}:
+        ls = [r for r in left if r[0] == lk]
+        rs = [r for r in right if r[0] == lk]
+        if lk is not None and ls and rs:
+            pairs += [(lk, a, b) for a in ls for b in rs]
+        else:
+            pairs += [(lk, a, None) for a in ls] + [(lk, None, b) for b in rs]
+    return pairs
+
+
+@SETTINGS
+@given(TABLE, TABLE)
+def test_reports_match_brute_force_pairing(spark, left_rows, right_rows):
+    from collections import Counter
+
+    from tidemark.operators.diff import diff_cells, diff_rows
+
+    schema = "k string, v1 string, v2 string"
+    left = spark.createDataFrame(left_rows, schema)
+    right = spark.createDataFrame(right_rows, schema)
+    cells, rows = Counter(), Counter()
+    for k, a, b in _brute_pairs(left_rows, right_rows):
+        av = a[1:] if a else (None, None)
+        bv = b[1:] if b else (None, None)
+        changed = [i for i in range(2) if av[i] != bv[i]]
+        for i in changed:
+            cells[(k, f"v{i + 1}", av[i], bv[i])] += 1
+        code = "I" if a is None else "D" if b is None else ("C" if changed else "N")
+        if code != "N":
+            rows[(code, k, av[0], bv[0], av[1], bv[1])] += 1
+    assert Counter(tuple(r) for r in diff_cells(left, right, ["k"]).collect()) == cells
+    assert Counter(tuple(r) for r in diff_rows(left, right, ["k"]).collect()) == rows
