@@ -507,3 +507,17 @@ def test_weekly_counts_restart_neither_double_counts_nor_loses(spark, tmp_path):
 
     want = {r.w: r["count"] for r in prod.groupBy(week_start("ingest_ts").alias("w")).count().collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_line_quarantine_against_rfc4180_reader(spark, tables):
+    from tests import rfc4180
+    from tidemark.plans.ingest import csv_line_quarantine
+
+    want = []
+    for r in frame(tables, "feed_lines").itertuples():
+        summary = "_Summary_" in r.file_path
+        width = 6 if summary else 10 if "_OrderEvents_" in r.file_path else None
+        count, status = rfc4180.classify(r.line, width, summary and r.line_number == 1)
+        want.append((r.file_path, r.line_number, count, status))
+    assert_same_rows(csv_line_quarantine(spark, scale_dir(tables)).collect(), want)
