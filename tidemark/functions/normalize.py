@@ -8,6 +8,7 @@ regular expressions; ``\\z`` anchors at the true end of the text.
 
 from __future__ import annotations
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -112,20 +113,32 @@ def file_name(c: ColumnOrName) -> Column:
     return F.substring_index(F.substring_index(_col(c), "?", 1), "/", -1)
 
 
-@F.arrow_udf(StringType())
-def _nfkc(values: pa.Array) -> pa.Array:
+def _nfkc_values(texts: list) -> list:
     import unicodedata
 
-    texts = values.to_pylist()
-    return pa.array([None if t is None else unicodedata.normalize("NFKC", t) for t in texts], pa.string())
+    return [None if t is None else unicodedata.normalize("NFKC", t) for t in texts]
+
+
+if hasattr(F, "arrow_udf"):
+
+    @F.arrow_udf(StringType())
+    def _nfkc(values: pa.Array) -> pa.Array:
+        return pa.array(_nfkc_values(values.to_pylist()), pa.string())
+
+else:
+
+    @F.pandas_udf(StringType())
+    def _nfkc(values: pd.Series) -> pd.Series:
+        return pd.Series(_nfkc_values(values.tolist()), index=values.index, dtype=object)
 
 
 def nfkc(c: ColumnOrName) -> Column:
     """Unicode NFKC; pure-ASCII text, which NFKC never changes, skips Python.
 
     Spark has no native NFKC, so non-ASCII values go through an Arrow UDF
-    (Arrow batches in and out, no pandas conversion); ASCII values reach it
-    as NULL and cost nothing.
+    (Arrow batches in and out, no pandas conversion; a pandas UDF on Spark
+    versions without Arrow UDFs); ASCII values reach it as NULL and cost
+    nothing.
     """
     c = _col(c)
     is_ascii = F.length(c) == F.octet_length(c)
