@@ -521,3 +521,24 @@ def test_line_quarantine_against_rfc4180_reader(spark, tables):
         count, status = rfc4180.classify(r.line, width, summary and r.line_number == 1)
         want.append((r.file_path, r.line_number, count, status))
     assert_same_rows(csv_line_quarantine(spark, scale_dir(tables)).collect(), want)
+
+
+def test_clean_and_quarantine_tables(spark):
+    from tidemark.plans.events import clean_and_quarantine, event_validation_quarantine
+    from tidemark.plans.ingest import clean_and_quarantined_lines, csv_line_quarantine
+
+    tables = scale_dir("odd")
+    checked = event_validation_quarantine(spark, tables)
+    clean, quarantine = clean_and_quarantine(spark, tables)
+    prod = spark.read.parquet(f"{tables}/prod_order_events.parquet")
+    assert clean.columns == prod.columns
+    assert quarantine.columns == prod.columns + ["failed_rules"]
+    assert clean.count() == checked.filter("valid").count()
+    assert quarantine.count() == checked.filter("not valid").count()
+    assert clean.count() + quarantine.count() == prod.count()
+    assert quarantine.filter("size(failed_rules) = 0").isEmpty()
+
+    lines = csv_line_quarantine(spark, tables)
+    ok, bad = clean_and_quarantined_lines(spark, tables)
+    assert ok.count() == lines.filter("status = 'ok'").count()
+    assert bad.count() == lines.filter("status not in ('ok', 'header')").count()
