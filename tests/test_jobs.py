@@ -542,3 +542,20 @@ def test_clean_and_quarantine_tables(spark):
     ok, bad = clean_and_quarantined_lines(spark, tables)
     assert ok.count() == lines.filter("status = 'ok'").count()
     assert bad.count() == lines.filter("status not in ('ok', 'header')").count()
+
+
+def test_state_store_landing_restart_adds_no_duplicates(spark, tmp_path):
+    from tidemark.streaming.landing import land_events_with_state, landed_table
+    from tidemark.streaming.sources import parquet_stream
+
+    src = str(tmp_path / "src")
+    prod = spark.read.parquet(f"{scale_dir('odd')}/prod_order_events.parquet")
+    first, second = prod.randomSplit([0.5, 0.5], seed=8)
+    first.union(first.limit(50)).write.parquet(src)
+    out = fresh_dir(spark, "test", "landing_state")
+    land_events_with_state(parquet_stream(spark, src, max_files_per_trigger=1), f"{out}/t", f"{out}/cp").awaitTermination()
+    second.union(first.limit(20)).write.mode("append").parquet(src)
+    land_events_with_state(parquet_stream(spark, src, max_files_per_trigger=1), f"{out}/t", f"{out}/cp").awaitTermination()
+    got = landed_table(spark, f"{out}/t").drop("week_start")
+    assert got.count() == prod.distinct().count()
+    assert got.exceptAll(prod.distinct()).isEmpty()

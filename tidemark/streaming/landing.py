@@ -7,7 +7,11 @@ Every stored row carries a fingerprint: SHA-256 over an unambiguous encoding
 of all its columns (length-prefixed text, NULL marked apart), so two rows
 share a fingerprint exactly when they are equal, barring a SHA-256
 collision.  To find earlier copies a batch reads only the fingerprint column
-of the weeks it touches, never the stored rows themselves.  Because a batch writes
+of the weeks it touches, never the stored rows themselves.
+
+``land_events_with_state`` is the alternative that keeps the fingerprints in
+the stream's state store instead: each batch then looks up only its own
+rows, at the price of state that grows with the distinct rows landed.  Because a batch writes
 only its own ``landing_batch`` partitions with dynamic overwrite, a batch
 replayed after a failure replaces its earlier attempt instead of adding to
 it; the stream checkpoint records which input was taken.  No watermark is
@@ -84,6 +88,31 @@ def land_batch(batch: DataFrame, batch_id: int, table_path: str, ts_col: str, ta
     )
 
 
+def land_events_with_state(stream: DataFrame, table_path: str, checkpoint_path: str, ts_col: str = "ingest_ts"):
+    """Start landing ``stream`` with deduplication in the stream's state store.
+
+    Each row's fingerprint is kept in the state store, so a batch looks up
+    only its own rows, whatever the size of the table; the Parquet file sink
+    and its commit log make the output exactly-once across restarts.  No
+    watermark is set, so no row is dropped as late and the state holds one
+    fingerprint per distinct row ever landed: pair it with the RocksDB state
+    store provider.  Read the result with ``landed_table``.
+    """
+    rows = (
+        stream.withColumn(FINGERPRINT, row_fingerprint(stream.columns))
+        .dropDuplicates([FINGERPRINT])
+        .withColumn(WEEK_COLUMN, week_start(F.col(ts_col)))
+    )
+    return (
+        rows.writeStream.format("parquet")
+        .option("path", table_path)
+        .option("checkpointLocation", checkpoint_path)
+        .partitionBy(WEEK_COLUMN)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def land_events(stream: DataFrame, table_path: str, checkpoint_path: str, ts_col: str = "ingest_ts"):
     """Start landing ``stream``; returns the running query (available-now trigger)."""
     tag = stream_tag(checkpoint_path)
@@ -97,4 +126,5 @@ def land_events(stream: DataFrame, table_path: str, checkpoint_path: str, ts_col
 
 def landed_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The landed rows with their week, without the bookkeeping columns."""
-    return spark.read.parquet(table_path).drop(BATCH_COLUMN, FINGERPRINT)
+    table = spark.read.parquet(table_path)
+    return table.drop(*[c for c in (BATCH_COLUMN, FINGERPRINT) if c in table.columns])
