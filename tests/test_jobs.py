@@ -559,3 +559,12 @@ def test_state_store_landing_restart_adds_no_duplicates(spark, tmp_path):
     got = landed_table(spark, f"{out}/t").drop("week_start")
     assert got.count() == prod.distinct().count()
     assert got.exceptAll(prod.distinct()).isEmpty()
+
+
+def test_map_columns_compare_by_content(spark):
+    left = spark.createDataFrame([(1, {"a": 1, "b": 2}), (2, {"a": 1})], "k int, m map<string,int>")
+    right = spark.createDataFrame([(1, {"b": 2, "a": 1}), (2, {"a": 5})], "k int, m map<string,int>")
+    for as_text in (True, False):
+        assert [r.k for r in diff_rows(left, right, ["k"], as_text=as_text).collect()] == [2]
+    cells = diff_cells(left, right, ["k"]).collect()
+    assert [(r.k, r.old_value, r.new_value) for r in cells] == [(2, "{a -> 1}", "{a -> 5}")]

@@ -22,6 +22,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from tidemark.functions.compare import differs_loose, differs_null_safe
 from tidemark.operators.quality import require_unique_keys
@@ -53,8 +54,22 @@ def _checked(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Se
     require_columns(right, [*keys, *columns], "right")
 
 
-def _fields(columns: Sequence[str], as_text: bool) -> dict[str, Column]:
-    return {c: qcol(c).cast("string") if as_text else qcol(c) for c in columns}
+def _canonical(df: DataFrame, c: str, as_text: bool) -> Column:
+    """A column as it is compared: maps get a canonical entry order.
+
+    Maps have no equality in Spark and print in insertion order, so their
+    entries are sorted by key first; as text they print sorted, natively they
+    compare as sorted entry arrays.
+    """
+    col = qcol(c)
+    if isinstance(df.schema[c].dataType, MapType):
+        entries = F.array_sort(F.map_entries(col))
+        return F.map_from_entries(entries).cast("string") if as_text else entries
+    return col.cast("string") if as_text else col
+
+
+def _fields(df: DataFrame, columns: Sequence[str], as_text: bool) -> dict[str, Column]:
+    return {c: _canonical(df, c, as_text) for c in columns}
 
 
 def _compared(name: str, normalizers: Mapping[str, Normalizer] | None) -> tuple[Column, Column]:
@@ -109,8 +124,15 @@ def pair_tables(
     if unique_keys:
         require_unique_keys(left, keys, "left")
         require_unique_keys(right, keys, "right")
-    fields = _fields(columns, as_text)
-    pairs = pair_rows(left, right, keys, fields, keys_unique=unique_keys, null_safe_keys=null_safe_keys)
+    pairs = pair_rows(
+        left,
+        right,
+        keys,
+        _fields(left, columns, as_text),
+        _fields(right, columns, as_text),
+        keys_unique=unique_keys,
+        null_safe_keys=null_safe_keys,
+    )
     return pairs, columns
 
 
