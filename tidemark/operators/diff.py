@@ -8,8 +8,8 @@ start from ``pair_rows``; they differ in how a pair is compared and printed:
   both sides' values side by side, plus the names of the changed columns;
 * ``diff_messages`` / ``diff_column_message``: readable 'name: old → new'
   messages, ignoring case and outer spaces;
-* ``diff_by_event_type``: the row report with keys chosen per record type,
-  for one type or for every type in a single join.
+* ``diff_event_type`` / ``diff_all_event_types``: the row report with keys
+  chosen per record type, for one type or for every type in a single join.
 
 Values are compared as text unless a caller passes other comparators; a
 missing side counts as all NULL.
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from tidemark.functions.compare import differs_loose, differs_null_safe
-from tidemark.operators.quality import require_unique_keys
 from tidemark.operators.pairing import (
     LEFT,
     RIGHT,
@@ -36,6 +35,7 @@ from tidemark.operators.pairing import (
     side,
     value_columns,
 )
+from tidemark.operators.quality import require_unique_keys
 
 Differs = Callable[[Column, Column], Column]
 Normalizer = Callable[[Column], Column]
@@ -136,6 +136,33 @@ def pair_tables(
     return pairs, columns
 
 
+Compared = dict[str, tuple[Column, Column]]
+
+
+def with_compared_values(
+    pairs: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    normalizers: Mapping[str, Normalizer] | None = None,
+) -> tuple[DataFrame, Compared]:
+    """Add each normalised value once, as a column; map every column to its compared pair.
+
+    Comparisons then refer to plain columns, so a normaliser (and any UDF in
+    it) runs once per value however many expressions compare it.
+    """
+    extra, compared = [], {}
+    for i, c in enumerate(columns):
+        if normalizers and c in normalizers:
+            a, b = _compared(c, normalizers)
+            extra += [a.alias(f"_na{i}"), b.alias(f"_nb{i}")]
+            compared[c] = (F.col(f"_na{i}"), F.col(f"_nb{i}"))
+        else:
+            compared[c] = (side(LEFT, c), side(RIGHT, c))
+    if not extra:
+        return pairs, compared
+    return pairs.select(*[qcol(k) for k in keys], LEFT, RIGHT, *extra), compared
+
+
 def cells_of_pairs(
     pairs: DataFrame,
     keys: Sequence[str],
@@ -150,26 +177,17 @@ def cells_of_pairs(
     values to report and the values to compare, and the filter keeps
     differing cells.  All steps are generated code.
     """
-    normalized = {}
-    for i, c in enumerate(columns):
-        if normalizers and c in normalizers:
-            a, b = _compared(c, normalizers)
-            normalized[c] = (f"_na{i}", f"_nb{i}", a, b)
-    prepared = pairs.select(
-        *[qcol(k) for k in keys],
-        LEFT,
-        RIGHT,
-        *[e.alias(n) for na, nb, a, b in normalized.values() for n, e in ((na, a), (nb, b))],
-    )
+    prepared, compared = with_compared_values(pairs, keys, columns, normalizers)
     parts = []
     for c in columns:
-        raw_a, raw_b = side(LEFT, c).cast("string"), side(RIGHT, c).cast("string")
-        if c in normalized:
-            na, nb, _, _ = normalized[c]
-            cmp_a, cmp_b = F.col(na).cast("string"), F.col(nb).cast("string")
-        else:
-            cmp_a, cmp_b = raw_a, raw_b
-        parts += [F.lit(c), raw_a, raw_b, cmp_a, cmp_b]
+        cmp_a, cmp_b = compared[c]
+        parts += [
+            F.lit(c),
+            side(LEFT, c).cast("string"),
+            side(RIGHT, c).cast("string"),
+            cmp_a.cast("string"),
+            cmp_b.cast("string"),
+        ]
     stacked = prepared.select(
         *[qcol(k) for k in keys],
         F.stack(F.lit(len(columns)), *parts).alias("column_name", "old_value", "new_value", "_a", "_b"),
@@ -197,24 +215,35 @@ def diff_cells(
     return cells_of_pairs(pairs, keys, columns, differs, normalizers)
 
 
-def any_differs(columns: Sequence[str], differs: Differs = differs_null_safe, normalizers=None) -> Column:
+def _comparisons(columns: Sequence[str], normalizers, compared: Compared | None) -> Compared:
+    return compared if compared is not None else {c: _compared(c, normalizers) for c in columns}
+
+
+def any_differs(
+    columns: Sequence[str], differs: Differs = differs_null_safe, normalizers=None, compared: Compared | None = None
+) -> Column:
     """True when any value column of a pair differs."""
-    flags = [differs(*_compared(c, normalizers)) for c in columns]
+    pairs = _comparisons(columns, normalizers, compared)
+    flags = [differs(*pairs[c]) for c in columns]
     return reduce(lambda a, b: a | b, flags) if flags else F.lit(False)
 
 
-def changed_columns(columns: Sequence[str], differs: Differs = differs_null_safe, normalizers=None) -> Column:
+def changed_columns(
+    columns: Sequence[str], differs: Differs = differs_null_safe, normalizers=None, compared: Compared | None = None
+) -> Column:
     """Comma-joined names of the differing columns, in column order ('' if none)."""
-    names = [F.when(differs(*_compared(c, normalizers)), F.lit(c)) for c in columns]
-    return F.concat_ws(",", *names)
+    pairs = _comparisons(columns, normalizers, compared)
+    return F.concat_ws(",", *[F.when(differs(*pairs[c]), F.lit(c)) for c in columns])
 
 
-def diff_code(columns: Sequence[str], differs: Differs = differs_null_safe, normalizers=None) -> Column:
+def diff_code(
+    columns: Sequence[str], differs: Differs = differs_null_safe, normalizers=None, compared: Compared | None = None
+) -> Column:
     """'I' right only, 'D' left only, 'C' changed, 'N' unchanged."""
     return (
         F.when(F.col(LEFT).isNull(), F.lit("I"))
         .when(F.col(RIGHT).isNull(), F.lit("D"))
-        .when(any_differs(columns, differs, normalizers), F.lit("C"))
+        .when(any_differs(columns, differs, normalizers, compared), F.lit("C"))
         .otherwise(F.lit("N"))
     )
 
@@ -240,12 +269,12 @@ def rows_of_pairs(
     normalizers: Mapping[str, Normalizer] | None = None,
 ) -> DataFrame:
     """Row report of paired rows; unchanged pairs are dropped."""
-    code = diff_code(columns, differs, normalizers).alias("diff")
-    head = [code]
+    prepared, compared = with_compared_values(pairs, keys, columns, normalizers)
+    head = [diff_code(columns, differs, compared=compared).alias("diff")]
     if with_changed_columns:
-        head.append(changed_columns(columns, differs, normalizers).alias("changed_columns"))
+        head.append(changed_columns(columns, differs, compared=compared).alias("changed_columns"))
     return (
-        pairs.select(*head, *_key_values(keys), *_side_by_side(columns))
+        prepared.select(*head, *_key_values(keys), *_side_by_side(columns))
         .filter(F.col("diff") != "N")
     )
 
