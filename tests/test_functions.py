@@ -146,3 +146,11 @@ def test_compact_time_rejects_bad_times(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] is not None for r in df.select(weeks.compact_time("t")).collect()]
     assert got == [True, False, False, False, False, True]
+
+
+def test_week_window_starts_on_week_start(spark):
+    df = spark.read.parquet(f"{scale_dir('sf0.01')}/prod_order_events.parquet").select("ingest_ts")
+    out = df.select(
+        weeks.week_window("ingest_ts").start.cast("date").alias("w"), weeks.week_start("ingest_ts").alias("s")
+    )
+    assert out.filter(F.col("w") != F.col("s")).isEmpty()

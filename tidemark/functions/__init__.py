@@ -28,6 +28,7 @@ from tidemark.functions.weeks import (
     midnight_text,
     partition_name,
     week_start,
+    week_window,
 )
 
 __all__ = [
@@ -54,4 +55,5 @@ __all__ = [
     "to_ascii",
     "trim_fraction_zeros",
     "week_start",
+    "week_window",
 ]

@@ -32,6 +32,15 @@ def week_start(d: ColumnOrName, strict: bool = False) -> Column:
     return F.date_sub(d, F.dayofweek(d) - 1)
 
 
+def week_window(ts: ColumnOrName) -> Column:
+    """Tumbling Sunday-to-Sunday window of a timestamp, for streaming aggregations.
+
+    Windows count from 1970-01-01, a Thursday; a start offset of three days
+    moves their edges to Sunday 00:00.  Its ``start`` equals ``week_start``.
+    """
+    return F.window(_col(ts), "7 days", "7 days", "3 days")
+
+
 def last_week_end(as_of: ColumnOrName) -> Column:
     """End (exclusive) of the last complete week before ``as_of``."""
     return week_start(as_of)
