@@ -110,3 +110,12 @@ def test_archives_read_from_bytes_and_by_path_agree(spark, tmp_path):
     assert ("b.tar.gz", 1, "all.bin", 256, hashlib.sha256(every_byte).hexdigest()) in from_bytes
     assert [r[2] for r in from_bytes if r[0] == "a.tar"] == ["x.csv", "d/y.csv", "z.txt"]
     assert [r[1] for r in from_bytes if r[0] == "b.tar.gz"] == [0, 1, 2]
+
+
+def test_command_line_lists_and_runs_jobs(spark, capsys, tmp_path):
+    from tests.helpers import scale_dir
+    from tidemark.__main__ import jobs, main
+
+    assert "order_event_cell_diff" in jobs() and "event_sides" not in jobs()
+    assert main(["last_week_range", scale_dir("sf0.001"), "--out", str(tmp_path / "out")]) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() > 0

@@ -42,6 +42,7 @@ COLUMN_RULES: dict[str, Callable[[Column], Column]] = {
 
 
 def cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The comparison table as stored."""
     return read_table(spark, tables_dir, CELLS)
 
 
