@@ -368,6 +368,17 @@ def test_triage_holds_out_accuracy(spark):
     assert out.count() == want
     assert out.filter((F.col("p_real") >= 0.5) != (F.col("predicted_label") == "real")).isEmpty()
 
+    from tidemark.io import output_dir
+    from tidemark.operators.triage import load_triage
+
+    stored = load_triage(output_dir(spark, scale_dir("sf0.01"), "models", "mismatch_triage"))
+    table = spark.read.parquet(f"{scale_dir('sf0.01')}/comparison_cells.parquet")
+    rescored = score_triage(stored, table.filter(F.col("production") != F.col("uat")))
+    assert_same_rows(
+        rescored.select("order_id", "column_name", "production", "uat", "predicted_label").collect(),
+        out.select("order_id", "column_name", "production", "uat", "predicted_label").collect(),
+    )
+
 
 def test_hot_key_pairs_are_complete(spark):
     # A third of each side's rows share one key; every pair must be reported.

@@ -103,3 +103,13 @@ def score_triage(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def differing_pairs(cells: DataFrame) -> DataFrame:
     """Rows whose two values are both present and unequal as text."""
     return cells.filter(F.col("production").isNotNull() & F.col("uat").isNotNull() & (F.col("production") != F.col("uat")))
+
+
+def save_triage(model: PipelineModel, path: str) -> None:
+    """Store a trained triage model (overwriting an earlier one at ``path``)."""
+    model.write().overwrite().save(path)
+
+
+def load_triage(path: str) -> PipelineModel:
+    """A stored triage model, ready for ``score_triage``."""
+    return PipelineModel.load(path)

@@ -27,7 +27,7 @@ from tidemark.functions.normalize import (
 )
 from tidemark.io import output_dir, read_table
 from tidemark.operators.columns import column_rule, equal_after_normalize, normalize_where
-from tidemark.operators.triage import differing_pairs, score_triage, train_triage
+from tidemark.operators.triage import differing_pairs, save_triage, score_triage, train_triage
 from tidemark.sinks import store_table
 
 CELLS = "comparison_cells"
@@ -147,7 +147,7 @@ def mismatch_triage_classifier(spark: SparkSession, tables_dir: str) -> DataFram
     """
     table = cells(spark, tables_dir)
     model = train_triage(table)
-    model.write().overwrite().save(output_dir(spark, tables_dir, "models", "mismatch_triage"))
+    save_triage(model, output_dir(spark, tables_dir, "models", "mismatch_triage"))
     scored = score_triage(model, differing_pairs(table)).select(
         "order_id", "column_name", "production", "uat", "predicted_label", "p_real"
     )
