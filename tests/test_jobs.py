@@ -455,7 +455,7 @@ def test_null_safe_keys(spark):
 
 
 def test_row_fingerprint_tells_rows_apart(spark):
-    from tidemark.streaming.landing import row_fingerprint
+    from tidemark.operators.quality import row_fingerprint
 
     rows = [("a,b", None), ("a", "b,"), ("a", "b"), (None, "-"), ("-", None), ("", None), (None, ""), (None, None), ("a", "b")]
     df = spark.createDataFrame(rows, "x string, y string")

@@ -23,13 +23,32 @@ def exact_duplicates(df: DataFrame, count_name: str = "copies") -> DataFrame:
     )
 
 
+def row_fingerprint(columns: Sequence[str]) -> Column:
+    """SHA-256 (32 bytes) of all columns, encoded so that distinct rows differ.
+
+    Each value is written as its text length, ':' and its text; NULL is '-'.
+    Two rows share a fingerprint exactly when they are equal, barring a
+    SHA-256 collision.
+    """
+    parts = [
+        F.when(qcol(c).isNull(), F.lit("-")).otherwise(
+            F.concat(F.length(qcol(c).cast("string")).cast("string"), F.lit(":"), qcol(c).cast("string"))
+        )
+        for c in columns
+    ]
+    return F.unhex(F.sha2(F.concat_ws(",", *parts), 256))
+
+
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys held by two or more rows: keys, row_count and distinct_rows.
 
-    First whole rows are counted (copies collapse map-side), then rows per
-    key; a key with many rows never lands in one task before aggregation.
+    Rows are first counted per (key, row fingerprint), so only the key and 32
+    bytes per row cross the shuffle and copies collapse map-side; then rows
+    per key.  A key with many rows never lands in one task before
+    aggregation.
     """
-    per_row = df.groupBy(*[qcol(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    fingerprint = row_fingerprint(df.columns).alias("_fp")
+    per_row = df.groupBy(*[qcol(k) for k in keys], fingerprint).agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_row.groupBy(*[qcol(k) for k in keys])
         .agg(F.sum("_n").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))

@@ -22,31 +22,18 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.weeks import week_start
 from tidemark.io import path_exists
+from tidemark.operators.quality import row_fingerprint
 
 BATCH_COLUMN = "landing_batch"
 WEEK_COLUMN = "week_start"
 FINGERPRINT = "row_fingerprint"
 
 
-def row_fingerprint(columns: list[str]) -> Column:
-    """SHA-256 (32 bytes) of all columns, encoded so that distinct rows differ.
-
-    Each value is written as its text length, ':' and its text; NULL is '-'.
-    """
-    parts = [
-        F.when(F.col(c).isNull(), F.lit("-")).otherwise(
-            F.concat(F.length(F.col(c).cast("string")).cast("string"), F.lit(":"), F.col(c).cast("string"))
-        )
-        for c in columns
-    ]
-    return F.unhex(F.sha2(F.concat_ws(",", *parts), 256))
-
-
 def batch_tag(stream_tag: str, batch_id: int) -> str:
     """Partition value of one micro-batch of one stream."""
     return f"{stream_tag}-{batch_id:012d}"
