@@ -579,3 +579,13 @@ def test_map_columns_compare_by_content(spark):
         assert [r.k for r in diff_rows(left, right, ["k"], as_text=as_text).collect()] == [2]
     cells = diff_cells(left, right, ["k"]).collect()
     assert [(r.k, r.old_value, r.new_value) for r in cells] == [(2, "{a -> 1}", "{a -> 5}")]
+
+
+def test_row_hash_tells_null_positions_apart(spark):
+    from tidemark.operators.quality import duplicate_keys, row_hash96
+
+    rows = [("k", None, "a"), ("k", "a", None), ("k", "a", None), ("k", "ab", "c"), ("k", "a", "bc")]
+    df = spark.createDataFrame(rows, "key string, x string, y string")
+    hashes = [r[0] for r in df.select(row_hash96(["key", "x", "y"])).collect()]
+    assert len(set(hashes)) == 4
+    assert [tuple(r) for r in duplicate_keys(df, ["key"]).collect()] == [("k", 5, 4)]
