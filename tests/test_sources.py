@@ -119,3 +119,16 @@ def test_command_line_lists_and_runs_jobs(spark, capsys, tmp_path):
     assert "order_event_cell_diff" in jobs() and "event_sides" not in jobs()
     assert main(["last_week_range", scale_dir("sf0.001"), "--out", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() > 0
+
+
+def test_ragged_reader_reads_bz2_like_plain(spark, tmp_path):
+    import bz2
+
+    text = 'MENO,1,"a,b"\r\n\nMEOR,2,x,y,z\n'
+    (tmp_path / "plain").mkdir()
+    (tmp_path / "packed").mkdir()
+    (tmp_path / "plain" / "e.csv").write_text(text)
+    (tmp_path / "packed" / "e.csv.bz2").write_bytes(bz2.compress(text.encode()))
+    plain = sorted(tuple(r) for r in read_csv_ragged(spark, str(tmp_path / "plain"), max_cols=4).collect())
+    packed = sorted(tuple(r) for r in read_csv_ragged(spark, str(tmp_path / "packed"), max_cols=4).collect())
+    assert plain == packed == [("MENO", "1", "a,b", None), ("MEOR", "2", "x", "y")]
