@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.io import read_table
-from tidemark.llm import exact_dedup, language_id, mixing, pieces, sharding
+from tidemark.llm import embedding_dedup, exact_dedup, language_id, mixing, ngram_join, pieces, sharding, url_rules
 
 SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
+URL_RULES = (
+    ("com/", "allow"),
+    ("example.com/en/", "block"),
+    ("www.example.com/en/", "allow"),
+    ("net/es/", "block"),
+    ("net/fr/", "block"),
+)
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,3 +60,18 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_id.learn(docs.filter(~held_out))
     found = language_id.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
     return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return ngram_join.similar_documents(read_table(spark, tables_dir, "documents"), length=3, percent=90)
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings whose cosine is at least 0.95, whatever their labels."""
+    return embedding_dedup.similar_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the URL rules allow or block each page, and which of them decides."""
+    return url_rules.judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")

@@ -46,7 +46,7 @@ def shard_by_metadata(
     """
     axes = [f"_d{i}" for i in range(len(dimensions))]
     points = docs.select(
-        packed(docs), docs[size_col].alias("_size"), docs[id_col].alias("_id"), F.xxhash64(docs[id_col]).alias("_tie"), *[_coordinate(docs, d).alias(a) for d, a in zip(dimensions, axes)]
+        packed(docs), docs[size_col].alias("_size"), docs[id_col].alias("_id"), F.xxhash64(docs[id_col]).alias("_tie"), F.lit(0).alias("_first"), *[_coordinate(docs, d).alias(a) for d, a in zip(dimensions, axes)]
     )
     points = stored(points, "shard-points")
     whole = points.agg(F.sum("_size"), *[F.max(a) - F.min(a) for a in axes]).first()
@@ -55,7 +55,7 @@ def shard_by_metadata(
     extents = [extent or 1.0 for extent in whole[1:]]
 
     # A node is the run of shards it will become: the first one and their number.
-    rows = points.withColumns({"_first": F.lit(0), "_leaves": F.lit(shards)})
+    rows = points.withColumn("_leaves", F.lit(shards))
     by = ["_at", "_tie", "_id"]
     for _ in range(max(1, math.ceil(math.log2(shards)))):
         widths = F.array(*[(F.max(a) - F.min(a)) / F.lit(extent) for a, extent in zip(axes, extents)])
