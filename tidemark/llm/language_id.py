@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -30,23 +31,27 @@ def _letters(text: str) -> list[str]:
     return [w for w in WORD.findall(text.lower()) if w.isalpha()]
 
 
-def _edges(word: str, ids: dict, longest: int) -> list[tuple[int, int, int]]:
+def _edges(word: str, ids: dict, starts: set) -> list[tuple[int, int, int]]:
     """Every piece inside a marked word: where it starts and ends, and its number.
 
-    A character that is no piece has the number 0, so each word has a segmentation.
+    A character that is no piece has the number 0, so each word has a
+    segmentation.  ``starts`` holds what longer pieces begin with.
     """
-    found = []
-    for end in range(1, len(word) + 1):
-        for start in range(max(0, end - longest), end):
-            piece = ids.get(word[start:end], 0 if start == end - 1 else None)
-            if piece is not None:
+    found, length = [], len(word)
+    for start in range(length):
+        end = start + 1
+        found.append((start, end, ids.get(word[start], 0)))
+        while end < length and word[start:end] in starts:
+            end += 1
+            piece = ids.get(word[start:end])
+            if piece:
                 found.append((start, end, piece))
     return found
 
 
 def _expected_counts(word: str, chances: np.ndarray, model: dict) -> Iterator[tuple[int, float]]:
     """How often each piece occurs in a word, averaged over its segmentations."""
-    edges = _edges(word, model["ids"], model["longest"])
+    edges = _edges(word, model["ids"], model["starts"])
     length = len(word)
     before, after = [1.0] + [0.0] * length, [0.0] * length + [1.0]
     for start, end, piece in edges:
@@ -57,21 +62,18 @@ def _expected_counts(word: str, chances: np.ndarray, model: dict) -> Iterator[tu
         yield piece, before[start] * chances[piece] * after[end] / before[length]
 
 
-def _word_scores(word: str, model: dict) -> np.ndarray:
+def _word_scores(word: str, model: dict) -> list[float]:
     """Log-probability of a word in every language, by the forward algorithm over all segmentations."""
-    chances, longest = model["chances"], model["longest"]
-    total, forward = np.zeros(chances.shape[1]), {0: np.ones(chances.shape[1])}
-    position = 0
-    for start, end, piece in _edges(SPACE_MARK + word, model["ids"], longest):
-        if end > position:  # a column is complete: keep its sum near 1, so that long words don't vanish
-            scale = forward[position].max()
-            if scale < 1e-100:
-                forward = {k: v / scale for k, v in forward.items() if k > position - longest}
-                total += np.log(scale)
-            position = end
-            forward[end] = np.zeros(chances.shape[1])
-        forward[end] += forward[start] * chances[piece]
-    return total + np.log(forward[position])
+    word, chances = SPACE_MARK + word, model["rows"]
+    nothing = [0.0] * len(model["languages"])
+    forward, scaled = [[1.0] * len(nothing)] + [nothing] * len(word), 0.0
+    for start, end, piece in _edges(word, model["ids"], model["starts"]):
+        if max(forward[start]) < 1e-100:  # keep the sums of long words from vanishing
+            factor = max(forward[start])
+            forward[start:] = [[x / factor for x in sums] for sums in forward[start:]]
+            scaled += math.log(factor)
+        forward[end] = [a + b * c for a, b, c in zip(forward[end], forward[start], chances[piece])]
+    return [scaled + math.log(max(x, 1e-300)) for x in forward[-1]]
 
 
 def _word_table(labelled: DataFrame) -> DataFrame:
@@ -106,7 +108,7 @@ def learn(
     ids = {p: i for i, p in enumerate(sorted(words), 1)}
     known = docs.filter(docs[lang_col].isNotNull() & docs[text_col].isNotNull())
     counts = {r[0]: r[1] for r in known.groupBy(lang_col).count().collect()}
-    model = {"ids": ids, "longest": max(map(len, ids)), "languages": sorted(counts), "words": {}}
+    model = {"ids": ids, "starts": {p[:i] for p in ids for i in range(1, len(p))}, "languages": sorted(counts)}
     size = (len(ids) + 1, len(counts))
     model["chances"] = np.full(size, 1.0 / size[0])
     if not counts:
@@ -139,24 +141,37 @@ def learn(
     return model
 
 
-def _predict(text: str | None, model: dict) -> tuple[str | None, float]:
-    words = _letters(text or "")
+class _Scores(dict):
+    """Rows of ``table`` that hold the scores of words, filled as words turn up."""
+
+    def __init__(self, model: dict) -> None:
+        self.model, self.table = model, np.zeros((REMEMBERED_WORDS, len(model["languages"])))
+
+    def __missing__(self, word: str) -> int:
+        row = self[word] = len(self)
+        self.table[row] = _word_scores(word, self.model)
+        return row
+
+    def total(self, words: list[str]) -> np.ndarray:
+        total = np.zeros(self.table.shape[1])
+        for start in range(0, len(words), REMEMBERED_WORDS // 4):
+            some = words[start : start + REMEMBERED_WORDS // 4]
+            if len(self) + len(some) > REMEMBERED_WORDS:
+                self.clear()
+            total += self.table[[self[w] for w in some]].sum(axis=0)
+        return total
+
+
+def _predict(text: str | None, scores: _Scores) -> tuple[str | None, float]:
+    words, languages = _letters(text or ""), scores.model["languages"]
     if not words:
         return UNDETERMINED, 0.0
-    if not model["languages"]:
+    if not languages:
         return None, 0.0
-    scores = model["words"]
-    if len(scores) > REMEMBERED_WORDS:
-        scores.clear()
-    total = np.zeros(len(model["languages"]))
-    for word, n in Counter(words).items():
-        found = scores.get(word)
-        if found is None:
-            found = scores[word] = _word_scores(word, model)
-        total += n * found
+    total = scores.total(words)
     chances = np.exp(total - total.max())
     best = int(chances.argmax())
-    return model["languages"][best], float(chances[best] / chances.sum())
+    return languages[best], float(chances[best] / chances.sum())
 
 
 def identify(docs: DataFrame, model: dict, text_col: str = "text") -> DataFrame:
@@ -168,11 +183,14 @@ def identify(docs: DataFrame, model: dict, text_col: str = "text") -> DataFrame:
     are added are replaced.
     """
     names = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model | {"rows": model["chances"].tolist()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores = shared.value.get("scores")  # a worker's next task goes on with what it knows
+        if scores is None:
+            scores = shared.value["scores"] = _Scores(shared.value)
         for batch in batches:
-            found = [_predict(t.as_py(), shared.value) for t in batch.column(text_col)]
+            found = [_predict(t.as_py(), scores) for t in batch.column(text_col)]
             added = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in names], *added], [*names, "lang_pred", "score"])
 

@@ -14,12 +14,13 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 SPACE_MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-# A marked word: the marks of the spaces before it, and its characters.
-MARKED_WORD = re.compile(f"{SPACE_MARK}+[^{SPACE_MARK}]*")
-# Encoded words that a Python worker remembers (about 150 MB); then it starts anew.
-REMEMBERED_WORDS = 700_000
+# A part that pieces do not cross: the marks of the spaces before it, then letters or other characters.
+# The superscript 2 counts as no letter, as a piece joins it with a full stop.
+MARKED_WORD = re.compile(r"▁*(?:[^\W\d_²]+|(?:[^\w▁]|[\d_²])+)|▁+")
+# Encoded words that a Python worker remembers (about 80 MB); then it starts anew.
+REMEMBERED_WORDS = 300_000
 # Characters of text whose words are looked up together.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 1_000_000
 
 
 def load_vocabulary(model_file: str | None = None) -> dict:
@@ -34,8 +35,8 @@ def load_vocabulary(model_file: str | None = None) -> dict:
     special = {i for i in range(count) if model.is_control(i) or model.is_unknown(i) or model.is_unused(i)}
     byte_ids = [i for i in range(count) if model.is_byte(i)]
     pieces = {model.id_to_piece(i): i for i in range(count) if i not in special and not model.is_byte(i)}
-    if len(byte_ids) != 256 or any(SPACE_MARK in p.lstrip(SPACE_MARK) for p in pieces):
-        raise ValueError("the model needs byte fallback, and pieces that stay within a word")
+    if len(byte_ids) != 256 or any(len(MARKED_WORD.findall(p)) > 1 for p in pieces):
+        raise ValueError("the model needs byte fallback, and pieces that stay within a part of a word")
     spelled = {i: p.replace(SPACE_MARK, " ").encode() for p, i in pieces.items()} | {i: bytes([b]) for b, i in enumerate(byte_ids)}
     return {
         "ids": pieces,
@@ -60,7 +61,7 @@ def _merged(text: str, scores: dict) -> list[str]:
 
 def _fits(before: str, piece: str, vocab: dict) -> bool:
     """Whether merging leaves ``before`` and ``piece`` as they are, side by side."""
-    if len(vocab["pairs"]) > 4 * REMEMBERED_WORDS:
+    if len(vocab["pairs"]) > REMEMBERED_WORDS:
         vocab["pairs"].clear()
     found = _merged(before + piece, vocab["scores"]) == [p for p in (before, piece) if p]
     vocab["pairs"][before, piece] = found

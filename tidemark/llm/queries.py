@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.io import read_table
-from tidemark.llm import embedding_dedup, exact_dedup, language_id, mixing, ngram_join, pieces, sharding, url_rules
+from tidemark.llm import embedding_dedup, exact_dedup, language_id, mixing, ngram_join, pieces, quality, repeats, sharding, url_rules
 
 SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -75,3 +75,26 @@ def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the URL rules allow or block each page, and which of them decides."""
     return url_rules.judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document also stands elsewhere, in strings of 400 bytes or more."""
+    docs = read_table(spark, tables_dir, "documents")
+    cuts = repeats.cut_repeats(docs, keep_first=False).dropDuplicates(["key"])
+    text = F.coalesce(docs["text"], F.lit("")).cast("binary")
+    whole = docs.select("doc_id", repeats.document_key(docs, "doc_id", "text").alias("key"), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole"))
+    cuts = cuts.select("key", F.octet_length("kept").alias("left"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("rest"))
+    return whole.join(cuts, "key", "left").select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.coalesce("left", "n_bytes")).alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0).cast("long")).alias("n_spans"),
+        F.coalesce("rest", "whole").alias("kept_sha256"),
+    )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each document is of good quality, given its text, source and language."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = quality.learn(docs, read_table(spark, tables_dir, "labels"))
+    return quality.judge(docs, model, host_col="source", path_col="lang")
