@@ -14,7 +14,6 @@ from tests import brute
 from tests.helpers import assert_same_rows, duckdb_rows, scale_dir
 from tidemark.operators.columns import sort_by_keys
 from tidemark.operators.diff import diff_cells, diff_rows
-from tidemark.operators.upsert import merge_latest
 from tidemark.plans import cells, events, reconcile, streams
 from tidemark.io import fresh_dir
 
@@ -270,22 +269,6 @@ def test_missing_columns_fail_clearly(spark):
         diff_cells(left, right, ["k"])
 
 
-def test_merge_latest_is_split_and_order_independent(spark):
-    prod = spark.read.parquet(f"{scale_dir('odd')}/prod_order_events.parquet")
-    a, b, c = prod.randomSplit([0.3, 0.3, 0.4], seed=5)
-    one = fresh_dir(spark, "test", "merge_one")
-    merge_latest(prod, one, "firm_roe_id", ["ingest_ts"])
-    many = fresh_dir(spark, "test", "merge_many")
-    for batch in (c, a, b, a):
-        final = merge_latest(batch, many, "firm_roe_id", ["ingest_ts"])
-    from importlib import resources
-
-    sql = resources.files("tidemark.plans").joinpath("current_event_upsert.sql").read_text()
-    want = duckdb_rows(sql, scale_dir("odd"))
-    assert_same_rows(final.collect(), want)
-    assert_same_rows(spark.read.parquet(f"{one}/v=000001").collect(), want)
-
-
 def test_weekly_write_replaces_only_written_weeks(spark):
     from tidemark.operators.weekly import write_weekly
 
@@ -581,11 +564,9 @@ def test_map_columns_compare_by_content(spark):
     assert [(r.k, r.old_value, r.new_value) for r in cells] == [(2, "{a -> 1}", "{a -> 5}")]
 
 
-def test_row_hash_tells_null_positions_apart(spark):
-    from tidemark.operators.quality import duplicate_keys, row_hash96
+def test_duplicates_tell_null_positions_apart(spark):
+    from tidemark.operators.quality import duplicate_keys
 
     rows = [("k", None, "a"), ("k", "a", None), ("k", "a", None), ("k", "ab", "c"), ("k", "a", "bc")]
     df = spark.createDataFrame(rows, "key string, x string, y string")
-    hashes = [r[0] for r in df.select(row_hash96(["key", "x", "y"])).collect()]
-    assert len(set(hashes)) == 4
     assert [tuple(r) for r in duplicate_keys(df, ["key"]).collect()] == [("k", 5, 4)]

@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType
 ColumnOrName = Column | str
 
 # A plain decimal: optional sign, digits, optionally '.' and digits.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Fraction digits kept by pad_fraction (nanoseconds).
 NANO_DIGITS = 9
 # The fraction that marks a whole number in six-decimal text.
@@ -95,7 +95,7 @@ def pad_sort_tokens(c: ColumnOrName) -> Column:
     tokens = F.split(_col(c), r"\|", -1)
     padded = F.transform(
         tokens,
-        lambda t: F.when(t.rlike(r"^-?[0-9]+$"), F.concat(t, F.lit(".000000"))).otherwise(t),
+        lambda t: F.when(t.rlike(r"^-?[0-9]+\z"), F.concat(t, F.lit(".000000"))).otherwise(t),
     )
     return F.array_join(F.array_sort(padded), "|")
 

@@ -91,6 +91,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds a data file; names that start with '.' or '_' don't count."""
+    fs, jpath = hadoop_fs(spark, path)
+    if not fs.exists(jpath):
+        return False
+    return any(s.isFile() and s.getPath().getName()[0] not in "._" for s in fs.listStatus(jpath))
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
     fs, jpath = hadoop_fs(spark, path)

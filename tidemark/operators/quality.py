@@ -39,29 +39,14 @@ def row_fingerprint(columns: Sequence[str]) -> Column:
     return F.unhex(F.sha2(F.concat_ws(",", *parts), 256))
 
 
-def row_hash96(columns: Sequence[str]) -> Column:
-    """A 96-bit row hash: xxhash64 and murmur3 over the NULL positions and the values.
-
-    Spark's multi-column hashes skip NULLs, so the NULL positions are hashed
-    too; each value is hashed as its own unit.  Cheap (no text is built), and
-    distinct rows collide only by chance (about 2**-96 per pair).
-    """
-    nulls = F.array(*[qcol(c).isNull() for c in columns])
-    values = [qcol(c) for c in columns]
-    return F.struct(F.xxhash64(nulls, *values).alias("h64"), F.hash(nulls, *values).alias("h32"))
-
-
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys held by two or more rows: keys, row_count and distinct_rows.
 
-    Rows are first counted per (key, 96-bit row hash), so only the key and 12
-    bytes per row cross the shuffle and copies collapse map-side; then rows
-    per key.  Distinct rows are told apart by the hash, and only rows of the
-    same key could ever collide.  A key with many rows never lands in one task
-    before aggregation.
+    Whole rows are counted first, so copies collapse before the shuffle; then
+    the distinct rows of each key.  A key with many rows never lands in one
+    task before aggregation.
     """
-    fingerprint = row_hash96(df.columns).alias("_fp")
-    per_row = df.groupBy(*[qcol(k) for k in keys], fingerprint).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = df.groupBy(*[qcol(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_row.groupBy(*[qcol(k) for k in keys])
         .agg(F.sum("_n").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
@@ -69,9 +54,14 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def require_unique_keys(df: DataFrame, keys: Sequence[str], side: str = "input") -> None:
-    """Raise when any key of ``df`` is held by more than one row."""
-    dupes = df.groupBy(*[qcol(k) for k in keys]).count().filter(F.col("count") > 1)
+def require_unique_keys(df: DataFrame, keys: Sequence[str], side: str = "input", null_safe: bool = False) -> None:
+    """Raise when any key of ``df`` is held by more than one row.
+
+    Rows with a NULL key part match nothing and may repeat, unless
+    ``null_safe`` says that NULLs match each other.
+    """
+    rows = df if null_safe else df.dropna(subset=list(keys))
+    dupes = rows.groupBy(*[qcol(k) for k in keys]).count().filter(F.col("count") > 1)
     if not dupes.isEmpty():
         example = dupes.first()
         raise ValueError(f"{side} has repeated keys {list(keys)}, e.g. {example.asDict()}")

@@ -2,7 +2,7 @@
 
 Features are computed by native Spark expressions from the column name and
 the two values only: for each normaliser, whether both values become equal
-after it, plus length and character-class differences.  A random forest from
+after it, plus length and character-class differences.  A tree ensemble from
 Spark ML learns from analyst verdicts ('format' or 'real') how those signals
 combine per column; training and scoring are distributed Spark jobs.
 """

@@ -7,30 +7,22 @@ partially before the shuffle, so a key with many rows never gathers in one
 task.  Because ``max`` is associative and commutative, merging batches in any
 split or order, or merging a batch twice, gives the same table.
 
-Two table layouts are offered.  ``merge_latest`` keeps a folder of versions
-``v=000001``, ``v=000002`` ...; each merge writes the next version from the
-latest complete one and the batch, so a merge that dies leaves the previous
-version intact, at the cost of rewriting the table.  ``merge_latest_partitioned``
-partitions the table by a column derived from the key (such as the week of
-a date inside the id) and rewrites only the partitions a batch touches, so
-batches of recent rows cost the size of the recent partitions, not of the
-table.
+A table is partitioned by a column derived from the key (such as the week of a
+date inside the id), and a merge rewrites only the partitions a batch touches,
+so batches of recent rows cost the size of the recent partitions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
-from tidemark.io import checkpoint_root, list_dirs, path_exists
+from tidemark.io import checkpoint_root, path_exists
 from tidemark.operators.pairing import qcol
 
-VERSION_PREFIX = "v="
-COMMIT_MARKER = "_SUCCESS"
-
 
 def latest_per_key(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """One row per ``key``: the row whose (``order_by``, other columns as text) is greatest.
@@ -56,40 +48,6 @@ def latest_per_key(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFram
     return best.select(*[source[c].alias(c) for c in df.columns])
 
 
-def _versions(spark: SparkSession, table_path: str) -> list[str]:
-    return [d for d in list_dirs(spark, table_path) if d.startswith(VERSION_PREFIX)]
-
-
-def current_version(spark: SparkSession, table_path: str) -> str | None:
-    """Path of the latest complete version, or None for a new table."""
-    for name in reversed(_versions(spark, table_path)):
-        path = f"{table_path}/{name}"
-        if path_exists(spark, f"{path}/{COMMIT_MARKER}"):
-            return path
-    return None
-
-
-def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
-    path = current_version(spark, table_path)
-    return None if path is None else spark.read.parquet(path)
-
-
-def merge_latest(batch: DataFrame, table_path: str, key: str, order_by: Sequence[str]) -> DataFrame:
-    """Merge ``batch`` into the table at ``table_path``; return the new version.
-
-    An older or equal landing never replaces a newer row, and merging the
-    same batch again changes nothing.
-    """
-    spark = batch.sparkSession
-    current = read_current(spark, table_path)
-    merged_input = batch if current is None else current.unionByName(batch)
-    existing = _versions(spark, table_path)
-    number = int(existing[-1][len(VERSION_PREFIX):]) + 1 if existing else 1
-    target = f"{table_path}/{VERSION_PREFIX}{number:06d}"
-    latest_per_key(merged_input, key, order_by).write.mode("error").parquet(target)
-    return spark.read.parquet(target)
-
-
 def merge_latest_partitioned(
     batch: DataFrame,
     table_path: str,
@@ -122,9 +80,11 @@ def merge_latest_partitioned(
         rows = current.unionByName(rows)
     merged = latest_per_key(rows, key, order_by).checkpoint()
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(table_path)
     )
-    return spark.read.parquet(table_path)
+    columns = [f for f in rows.schema.fields if f.name != partition_col]
+    return spark.read.schema(StructType([*columns, rows.schema[partition_col]])).parquet(table_path)

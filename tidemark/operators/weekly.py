@@ -27,8 +27,8 @@ from tidemark.functions.weeks import (
     partition_name,
     week_start,
 )
-from tidemark.io import make_dirs, path_exists, write_bytes
-from tidemark.sinks import rebalance_for_write, store_table
+from tidemark.io import has_files, make_dirs, write_bytes
+from tidemark.sinks import MAX_RECORDS_PER_FILE, rebalance_for_write, store_table
 
 WEEK_COLUMN = "week_start"
 
@@ -51,11 +51,15 @@ def in_last_week(df: DataFrame, ts_col: str, as_of: str) -> DataFrame:
 def write_weekly(df: DataFrame, ts_col: str, path: str, as_of: str | None = None) -> DataFrame:
     """Store rows unchanged in weekly partitions at ``path``; return the table.
 
-    With ``as_of`` only the last complete week before it is written.  Weeks
-    absent from the input keep their contents.
+    With ``as_of`` only the last complete week before it is written; that week
+    is empty afterwards if it has no rows.  Else weeks absent from the input
+    keep their contents.  Tables returned earlier show the replaced weeks.
     """
-    rows = in_last_week(df, ts_col, as_of) if as_of else df
-    rows = rebalance_for_write(with_week(rows, ts_col), WEEK_COLUMN)
+    if as_of:
+        start, _ = last_week_bounds(dt.date.fromisoformat(as_of))
+        replace_week(in_last_week(df, ts_col, as_of), path, start)
+        return df.sparkSession.read.parquet(path)
+    rows = rebalance_for_write(with_week(df, ts_col), WEEK_COLUMN)
     return store_table(rows, path, partition_by=[WEEK_COLUMN], replace_partitions_only=True)
 
 
@@ -91,15 +95,22 @@ def partition_location(table_path: str, start) -> str:
     return f"{table_path}/{WEEK_COLUMN}={start.isoformat()}"
 
 
+def replace_week(rows: DataFrame, table_path: str, start) -> None:
+    """Put ``rows``, which may be none, in place of the week starting ``start``."""
+    writer = rows.drop(WEEK_COLUMN).write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    writer.parquet(partition_location(table_path, start))
+
+
 def add_week_partition(spark: SparkSession, table_path: str, start, schema: StructType) -> bool:
     """Register the partition of the week starting ``start``, even without rows.
 
     A partition is its ``week_start=`` folder; a missing one is created with
-    a schema-only Parquet file so readers see the week with zero rows.
+    a schema-only Parquet file so readers see the week with zero rows.  A
+    folder without files is a creation that was cut short, and is completed.
     Returns True when the partition was created.
     """
     location = partition_location(table_path, start)
-    if path_exists(spark, location):
+    if has_files(spark, location):
         return False
     make_dirs(spark, location)
     write_bytes(spark, f"{location}/part-00000-empty.parquet", empty_parquet(schema))
@@ -147,7 +158,6 @@ def write_week_to_table(df: DataFrame, ts_col: str, as_of: str, table_path: str)
     spark = df.sparkSession
     start, _ = last_week_bounds(dt.date.fromisoformat(as_of))
     write_weekly(df, ts_col, table_path, as_of=as_of)
-    add_week_partition(spark, table_path, start, df.schema)
     return spark.read.parquet(table_path).filter(F.col(WEEK_COLUMN) == F.lit(start))
 
 

@@ -25,7 +25,7 @@ from tidemark.functions.normalize import (
     to_ascii,
     trim_fraction_zeros,
 )
-from tidemark.io import output_dir, read_table
+from tidemark.io import fresh_dir, output_dir, read_table
 from tidemark.operators.columns import column_rule, equal_after_normalize, normalize_where
 from tidemark.operators.triage import differing_pairs, save_triage, score_triage, train_triage
 from tidemark.sinks import store_table
@@ -151,4 +151,4 @@ def mismatch_triage_classifier(spark: SparkSession, tables_dir: str) -> DataFram
     scored = score_triage(model, differing_pairs(table)).select(
         "order_id", "column_name", "production", "uat", "predicted_label", "p_real"
     )
-    return store_table(scored, output_dir(spark, tables_dir, "reports", "mismatch_triage"))
+    return store_table(scored, fresh_dir(spark, "reports", "mismatch_triage"))

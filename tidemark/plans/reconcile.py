@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.normalize import canonical_decimal, normalize_text, pad_fraction, strip_token_zeros
 from tidemark.functions.weeks import week_start
-from tidemark.io import output_dir, read_table
+from tidemark.io import fresh_dir, output_dir, read_table
 from tidemark.operators.diff import (
     any_differs,
     diff_all_event_types,
@@ -27,6 +27,7 @@ from tidemark.operators.diff import (
 )
 from tidemark.operators.columns import sort_by_keys
 from tidemark.operators.pairing import LEFT, RIGHT, side
+from tidemark.operators.weekly import replace_week
 from tidemark.sinks import store_table
 
 PROD = "prod_order_events"
@@ -59,7 +60,7 @@ def event_cell_diff(prod: DataFrame, uat: DataFrame, normalizers=None) -> DataFr
 def order_event_cell_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every differing cell between production and UAT events, stored as a table."""
     prod, uat = event_sides(spark, tables_dir)
-    return store_table(event_cell_diff(prod, uat), output_dir(spark, tables_dir, "reports", "order_event_cell_diff"))
+    return store_table(event_cell_diff(prod, uat), fresh_dir(spark, "reports", "order_event_cell_diff"))
 
 
 def sorted_event_cell_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def order_event_row_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inserted, deleted and changed events with both sides' values, stored."""
     prod, uat = event_sides(spark, tables_dir)
     report = diff_rows(prod, uat, EVENT_KEY, exclude=[LANDING_TIME])
-    return store_table(report, output_dir(spark, tables_dir, "reports", "order_event_row_diff"))
+    return store_table(report, fresh_dir(spark, "reports", "order_event_row_diff"))
 
 
 def order_event_changed_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,20 +99,20 @@ def order_event_type_diff(spark: SparkSession, tables_dir: str, event_type: str
     """Row report for one event type, keys chosen by the type, stored."""
     prod, uat = event_sides(spark, tables_dir)
     report = diff_event_type(prod, uat, event_type)
-    return store_table(report, output_dir(spark, tables_dir, "reports", f"order_event_type_diff_{event_type}"))
+    return store_table(report, fresh_dir(spark, "reports", f"order_event_type_diff_{event_type}"))
 
 
 def normalized_event_type_diff(spark: SparkSession, tables_dir: str, event_type: str = "MEOT") -> DataFrame:
     """Per-type row report comparing event times at nine fraction digits, stored."""
     prod, uat = event_sides(spark, tables_dir)
     report = diff_event_type(prod, uat, event_type, normalizers={"event_timestamp": pad_fraction})
-    return store_table(report, output_dir(spark, tables_dir, "reports", f"normalized_event_type_diff_{event_type}"))
+    return store_table(report, fresh_dir(spark, "reports", f"normalized_event_type_diff_{event_type}"))
 
 
 def all_event_types_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row report of every event type, each with its own keys, as one stored table."""
     prod, uat = event_sides(spark, tables_dir)
-    return store_table(diff_all_event_types(prod, uat), output_dir(spark, tables_dir, "reports", "all_event_types_diff"))
+    return store_table(diff_all_event_types(prod, uat), fresh_dir(spark, "reports", "all_event_types_diff"))
 
 
 def diff_code_summary_by_event_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,7 +129,7 @@ def normalized_event_cell_diff(prod: DataFrame, uat: DataFrame) -> DataFrame:
 def normalized_order_event_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Formatting-blind event cell report, stored as a table."""
     prod, uat = event_sides(spark, tables_dir)
-    return store_table(normalized_event_cell_diff(prod, uat), output_dir(spark, tables_dir, "reports", "normalized_order_event_diff"))
+    return store_table(normalized_event_cell_diff(prod, uat), fresh_dir(spark, "reports", "normalized_order_event_diff"))
 
 
 def id_week_start(event_id):
@@ -140,12 +141,22 @@ def id_week_start(event_id):
 def reconciliation_weekly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Formatting-blind cell report stored by Sunday-aligned event week.
 
-    Rewriting the report replaces only the weeks it holds rows for.
+    Rewriting the report replaces the weeks that the events cover, also those
+    without differences now, and no others.  It is one table that is updated
+    in place, so results returned earlier show the replaced weeks.
     """
     prod, uat = event_sides(spark, tables_dir)
     report = normalized_event_cell_diff(prod, uat).withColumn("week_start", id_week_start(F.col("firm_roe_id")))
+    report = store_table(report, fresh_dir(spark, "reports", "reconciliation_weekly_report"))
     path = output_dir(spark, tables_dir, "reports", "reconciliation_weekly_report")
-    return store_table(report, path, partition_by=["week_start"], replace_partitions_only=True, rebalance=True)
+    stored = store_table(report, path, partition_by=["week_start"], replace_partitions_only=True, rebalance=True)
+    weeks = prod.select("firm_roe_id").union(uat.select("firm_roe_id")).select(id_week_start(F.col("firm_roe_id")).alias("week_start"))
+    # As many as there are weeks in the calendar of the events.
+    covered = {r[0] for r in weeks.distinct().collect()} - {r[0] for r in report.select("week_start").distinct().collect()}
+    stale = covered & {r[0] for r in stored.select("week_start").distinct().collect()}
+    for start in stale - {None}:
+        replace_week(report.limit(0), path, start)
+    return stored.sparkSession.read.schema(stored.schema).parquet(path) if stale else stored
 
 
 def mismatch_counts_by_column(spark: SparkSession, tables_dir: str) -> DataFrame:

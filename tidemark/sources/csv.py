@@ -38,11 +38,46 @@ def positional_schema(width: int) -> StructType:
     return string_schema([f"col{i}" for i in range(1, width + 1)])
 
 
-def _reader(spark: SparkSession, schema: StructType, header: bool, sep: str, path_glob: str | None):
-    reader = spark.read.schema(schema).options(**RFC4180_OPTIONS).option("sep", sep).option("header", header)
+def _without_first_lines(lines: DataFrame) -> DataFrame:
+    """Lines of text files without the first of each file.
+
+    A task reads the lines of a file's part in order, and only the first part
+    of a file starts at byte 0.
+    """
+
+    def run(batches):
+        import pyarrow as pa
+
+        current = None
+        for batch in batches:
+            keep = []
+            for path, start in zip(batch.column("path").to_pylist(), batch.column("start").to_pylist()):
+                keep.append(start != 0 or path == current)
+                current = path if start == 0 else None
+            yield batch.select(["line"]).filter(pa.array(keep))
+
+    placed = lines.select("line", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"))
+    return placed.mapInArrow(run, "line string")
+
+
+def parse_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = (), sep: str = ",") -> DataFrame:
+    """Parse the column ``line`` into the columns of ``schema``, after those of ``keep``.
+
+    A trailing CR is not data, and empty lines give no row.
+    """
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
+    parsed = F.from_csv(text, schema.simpleString(), RFC4180_OPTIONS | {"sep": sep})
+    rows = lines.filter(text != "").select(*keep, parsed.alias("_parsed"))
+    return rows.select(*keep, *[F.col("_parsed").getField(f.name).alias(f.name) for f in schema.fields])
+
+
+def _read_lines(spark: SparkSession, path: str, schema: StructType, header: bool, sep: str, path_glob: str | None) -> DataFrame:
+    """CSV files read line by line: only a line feed ends a line."""
+    reader = spark.read.option("lineSep", "\n")
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
-    return reader
+    lines = reader.text(path).withColumnRenamed("value", "line")
+    return parse_lines(_without_first_lines(lines) if header else lines, schema, sep=sep)
 
 
 def read_csv_fixed(
@@ -57,7 +92,7 @@ def read_csv_fixed(
     Each file's first line is skipped whatever its names; missing fields are
     NULL and fields beyond the declared ones are dropped.
     """
-    return _reader(spark, string_schema(columns), True, sep, path_glob).csv(path)
+    return _read_lines(spark, path, string_schema(columns), True, sep, path_glob)
 
 
 def read_csv_ragged(
@@ -71,7 +106,7 @@ def read_csv_ragged(
 
     Short rows are padded with NULL and long rows truncated.
     """
-    return _reader(spark, positional_schema(max_cols), False, sep, path_glob).csv(path)
+    return _read_lines(spark, path, positional_schema(max_cols), False, sep, path_glob)
 
 
 def read_csv_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

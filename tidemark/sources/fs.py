@@ -9,17 +9,24 @@ never leaves a partial file behind.
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote, urlparse
+from urllib.parse import quote
 
 
 def filesystem_and_path(uri: str):
-    """(pyarrow FileSystem, path inside it) for a URI or a plain path."""
+    """(pyarrow FileSystem, path inside it) for a Hadoop URI or a plain path.
+
+    As in Hadoop, ``#``, ``?`` and ``%`` in a path stand for themselves, and
+    ``s3a`` and ``s3n`` name the same storage as ``s3``.
+    """
     from pyarrow import fs
 
-    parsed = urlparse(uri)
-    if parsed.scheme in ("", "file"):
-        return fs.LocalFileSystem(), unquote(parsed.path) if parsed.scheme else uri
-    return fs.FileSystem.from_uri(uri)
+    scheme, found, rest = uri.partition(":")
+    if not found or "/" in scheme:
+        return fs.LocalFileSystem(), uri
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    scheme = "s3" if scheme in ("s3a", "s3n") else scheme
+    return fs.FileSystem.from_uri(f"{scheme}:{quote(rest)}")
 
 
 def write_file_atomically(filesystem, path: str, chunks) -> tuple[int, str]:
