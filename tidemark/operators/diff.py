@@ -122,8 +122,8 @@ def pair_tables(
         raise ValueError(f"normalisers for columns that are not compared: {missing}")
     left, right = _align_key_types(left, right, keys)
     if unique_keys:
-        require_unique_keys(left, keys, "left")
-        require_unique_keys(right, keys, "right")
+        require_unique_keys(left, keys, "left", null_safe_keys)
+        require_unique_keys(right, keys, "right", null_safe_keys)
     pairs = pair_rows(
         left,
         right,
