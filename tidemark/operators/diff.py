@@ -175,8 +175,12 @@ def cells_of_pairs(
     Normalised values are computed first in a plain projection; ``stack``
     then turns each pair into one row per value column, carrying the raw
     values to report and the values to compare, and the filter keeps
-    differing cells.  All steps are generated code.
+    differing cells.  All steps are generated code.  Matched pairs whose values
+    all agree are dropped first, before they are normalised or expanded.
     """
+    if differs is differs_null_safe or not normalizers:  # equal values stay equal when normalised
+        one_sided = F.col(LEFT).isNull() | F.col(RIGHT).isNull()
+        pairs = pairs.filter(one_sided | any_differs(columns, differs))
     prepared, compared = with_compared_values(pairs, keys, columns, normalizers)
     parts = []
     for c in columns:

@@ -26,6 +26,7 @@ from tidemark.operators.diff import (
     pair_tables,
 )
 from tidemark.operators.columns import sort_by_keys
+from tidemark.operators.keys import key_candidates
 from tidemark.operators.pairing import LEFT, RIGHT, side
 from tidemark.operators.weekly import replace_week
 from tidemark.sinks import store_table
@@ -199,6 +200,34 @@ def mismatch_rate_by_reporter(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def normalized_mismatch_rate_by_reporter_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of event pairs that still differ after normalisation, per firm and event week.
+
+    It tells real drift in a firm's reports from changes of format.  Pairs
+    belong to the production row's firm and to the week of the date in the
+    event id; both may be NULL.
+    """
+    prod, uat = event_sides(spark, tables_dir)
+    pairs, columns = pair_tables(prod, uat, EVENT_KEY, exclude=[LANDING_TIME])
+    paired = pairs.filter(F.col(LEFT).isNotNull() & F.col(RIGHT).isNotNull())
+    differs = any_differs(columns, normalizers=EVENT_NORMALIZERS)
+    return (
+        paired.select(
+            side(LEFT, "cat_reporter_imid").alias("cat_reporter_imid"),
+            id_week_start(F.col("firm_roe_id")).alias("week_start"),
+            differs.cast("int").alias("differs"),
+        )
+        .groupBy("cat_reporter_imid", "week_start")
+        .agg(F.count(F.lit(1)).alias("pairs"), F.sum("differs").alias("differing_pairs"))
+        .withColumn("difference_rate", F.col("differing_pairs") / F.col("pairs"))
+    )
+
+
+def key_candidates_by_event_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each column, or pair of columns, identifies events and matches the two sides."""
+    prod, uat = event_sides(spark, tables_dir)
+    return key_candidates(prod, uat, "event_type", exclude=[LANDING_TIME])
+
 
 def format_drift_by_reporter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reporting firm, event pairs that differ raw and those still differing after normalisation.

@@ -19,7 +19,7 @@ def streaming_event_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "streams", "event_landing")
     stream = parquet_stream(spark, table_path(tables_dir, PROD))
     land_events(stream, f"{out}/table", f"{out}/checkpoint").awaitTermination()
-    return landed_table(spark, f"{out}/table")
+    return landed_table(spark, f"{out}/table", stream.schema)
 
 
 def streaming_weekly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

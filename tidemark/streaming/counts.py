@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.weeks import week_start
+from tidemark.io import path_exists
 
 
 def weekly_counts(stream: DataFrame, ts_col: str = "ingest_ts") -> DataFrame:
@@ -22,6 +23,8 @@ def weekly_counts(stream: DataFrame, ts_col: str = "ingest_ts") -> DataFrame:
 
 def _write_weeks(table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         (
             batch.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -45,4 +48,7 @@ def keep_weekly_counts(stream: DataFrame, table_path: str, checkpoint_path: str,
 
 
 def counts_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """Events per week so far; no rows before the first event."""
+    if not path_exists(spark, table_path):
+        return spark.createDataFrame([], "week_start date, events long")
     return spark.read.parquet(table_path).select("week_start", "events")

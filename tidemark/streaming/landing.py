@@ -24,6 +24,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tidemark.functions.weeks import week_start
 from tidemark.io import path_exists
@@ -50,6 +51,8 @@ def land_batch(batch: DataFrame, batch_id: int, table_path: str, ts_col: str, ta
     Rows already stored by any other batch are dropped; rows stored by an
     earlier attempt of this very batch are replaced.
     """
+    if batch.isEmpty():
+        return
     spark = batch.sparkSession
     this_batch = batch_tag(tag, batch_id)
     rows = (
@@ -59,7 +62,7 @@ def land_batch(batch: DataFrame, batch_id: int, table_path: str, ts_col: str, ta
     )
     if path_exists(spark, table_path):
         # The weeks of one batch: a short list that prunes the read to them.
-        weeks = [r[WEEK_COLUMN] for r in rows.select(WEEK_COLUMN).distinct().collect()]
+        weeks = [r[0] for r in batch.select(week_start(F.col(ts_col))).distinct().collect()]
         earlier = (
             spark.read.parquet(table_path)
             .filter((F.col(BATCH_COLUMN) != this_batch) & F.col(WEEK_COLUMN).isin(weeks))
@@ -111,7 +114,13 @@ def land_events(stream: DataFrame, table_path: str, checkpoint_path: str, ts_col
     )
 
 
-def landed_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The landed rows with their week, without the bookkeeping columns."""
+def landed_table(spark: SparkSession, table_path: str, schema: StructType | None = None) -> DataFrame:
+    """The landed rows with their week, without the bookkeeping columns.
+
+    With the ``schema`` of the stream, a table that nothing has landed in yet
+    reads as one without rows.
+    """
+    if schema is not None and not path_exists(spark, table_path):
+        return spark.createDataFrame([], StructType([*schema.fields, StructField(WEEK_COLUMN, DateType())]))
     table = spark.read.parquet(table_path)
     return table.drop(*[c for c in (BATCH_COLUMN, FINGERPRINT) if c in table.columns])

@@ -15,10 +15,18 @@ from pyspark.sql import functions as F
 
 
 def unmatched_events(
-    prod: DataFrame, uat: DataFrame, wait: str = "1 hour", key: str = "firm_roe_id", ts_col: str = "ingest_ts"
+    prod: DataFrame,
+    uat: DataFrame,
+    wait: str = "1 hour",
+    lateness: str = "1 day",
+    key: str = "firm_roe_id",
+    ts_col: str = "ingest_ts",
 ) -> DataFrame:
     """Streaming alerts: events without a partner on the other side within ``wait``.
 
+    Rows may arrive up to ``lateness`` after rows that landed later; alerts are
+    held back that long, as a partner may still come.
+
     Watermarks need TIMESTAMP values, so landing times are read in the
     session time zone; only their differences matter here.
 
@@ -28,11 +36,11 @@ def unmatched_events(
     p = prod.select(
         F.col(key).alias("p_key"), F.col(ts_col).cast("timestamp").alias("p_ts"),
         F.col("event_type").alias("p_type"), F.col("cat_reporter_imid").alias("p_imid"),
-    ).withWatermark("p_ts", wait)
+    ).withWatermark("p_ts", lateness)
     u = uat.select(
         F.col(key).alias("u_key"), F.col(ts_col).cast("timestamp").alias("u_ts"),
         F.col("event_type").alias("u_type"), F.col("cat_reporter_imid").alias("u_imid"),
-    ).withWatermark("u_ts", wait)
+    ).withWatermark("u_ts", lateness)
     window = F.expr(f"INTERVAL {wait}")
     cond = (F.col("p_key") == F.col("u_key")) & F.col("u_ts").between(F.col("p_ts") - window, F.col("p_ts") + window)
     joined = p.join(u, cond, "full_outer")
@@ -45,10 +53,10 @@ def unmatched_events(
     )
 
 
-def monitor_matches(prod: DataFrame, uat: DataFrame, table_path: str, checkpoint_path: str, wait: str = "1 hour"):
+def monitor_matches(prod: DataFrame, uat: DataFrame, table_path: str, checkpoint_path: str, wait: str = "1 hour", lateness: str = "1 day"):
     """Start writing alerts for unmatched events; returns the running query."""
     return (
-        unmatched_events(prod, uat, wait)
+        unmatched_events(prod, uat, wait, lateness)
         .writeStream.format("parquet")
         .option("path", table_path)
         .option("checkpointLocation", checkpoint_path)
