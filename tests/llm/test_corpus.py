@@ -5,6 +5,7 @@ import os
 import random
 
 import pyarrow as pa
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -95,9 +96,9 @@ def test_texts_without_letters_have_no_language(spark):
 
 def test_segmentation_sums_equal_enumeration():
     ids, chances = {"▁": 1, "a": 2, "b": 3, "ab": 4, "▁a": 5}, [0.01, 0.1, 0.2, 0.3, 0.15, 0.25]
-    model = {"ids": ids, "starts": {"a", "▁"}, "languages": ["x"], "rows": [[c] for c in chances]}
+    model = {"ids": ids, "starts": {"a", "▁"}, "languages": ["x"], "chances": np.array([[c] for c in chances])}
     total = 0.1 * 0.2 * 0.3 + 0.1 * 0.15 + 0.25 * 0.3
-    assert language_id._word_scores("ab", model)[0] == pytest.approx(math.log(total))
+    assert language_id._word_scores(["ab"], model)[0, 0] == pytest.approx(math.log(total))
 
 
 def test_the_longest_url_rule_decides(spark):

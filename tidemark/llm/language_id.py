@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.layout import stored
-from tidemark.llm.pieces import SPACE_MARK, load_vocabulary
+from tidemark.llm.pieces import SPACE_MARK, load_vocabulary, text_blocks
 
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
@@ -24,6 +24,8 @@ ROUNDS = 3
 UNSEEN = 0.01
 # Words that a Python worker remembers the scores of (about 100 MB); then it starts anew.
 REMEMBERED_WORDS = 400_000
+# Characters of words that are scored together.
+TOGETHER = 100_000
 
 
 def _letters(text: str) -> list[str]:
@@ -62,18 +64,28 @@ def _expected_counts(word: str, chances: np.ndarray, model: dict) -> Iterator[tu
         yield piece, before[start] * chances[piece] * after[end] / before[length]
 
 
-def _word_scores(word: str, model: dict) -> list[float]:
-    """Log-probability of a word in every language, by the forward algorithm over all segmentations."""
-    word, chances = SPACE_MARK + word, model["rows"]
-    nothing = [0.0] * len(model["languages"])
-    forward, scaled = [[1.0] * len(nothing)] + [nothing] * len(word), 0.0
-    for start, end, piece in _edges(word, model["ids"], model["starts"]):
-        if max(forward[start]) < 1e-100:  # keep the sums of long words from vanishing
-            factor = max(forward[start])
-            forward[start:] = [[x / factor for x in sums] for sums in forward[start:]]
-            scaled += math.log(factor)
-        forward[end] = [a + b * c for a, b, c in zip(forward[end], forward[start], chances[piece])]
-    return [scaled + math.log(max(x, 1e-300)) for x in forward[-1]]
+def _word_scores(words: list[str], model: dict) -> np.ndarray:
+    """Log-probability of each word in every language, by the forward algorithm over all segmentations.
+
+    The sums of all words move on together, one character at a time.
+    """
+    edges, ends = [_edges(SPACE_MARK + w, model["ids"], model["starts"]) for w in words], [len(w) + 1 for w in words]
+    at = np.repeat(np.arange(len(words)), [len(e) for e in edges])
+    start, end, piece = np.fromiter(chain.from_iterable(chain.from_iterable(edges)), np.int64).reshape(-1, 3).T
+    order = np.argsort(start, kind="stable")
+    at, end, chances = at[order], end[order], model["chances"][piece[order]]
+    bounds = np.searchsorted(start[order], np.arange(max(ends) + 1))
+    forward, scaled = np.zeros((len(words), max(ends) + 1, chances.shape[1])), np.zeros(len(words))
+    forward[:, 0] = 1.0
+    for position, (first, last) in enumerate(zip(bounds, bounds[1:])):
+        highest = forward[:, position].max(axis=1)
+        low = np.flatnonzero((highest > 0) & (highest < 1e-100))  # keep the sums of long words from vanishing
+        if len(low):
+            forward[low, position:] /= highest[low, None, None]
+            scaled[low] += np.log(highest[low])
+        word = at[first:last]
+        forward[word, end[first:last]] += forward[word, position] * chances[first:last]
+    return scaled[:, None] + np.log(np.maximum(forward[np.arange(len(words)), ends], 1e-300))
 
 
 def _word_table(labelled: DataFrame) -> DataFrame:
@@ -147,31 +159,40 @@ class _Scores(dict):
     def __init__(self, model: dict) -> None:
         self.model, self.table = model, np.zeros((REMEMBERED_WORDS, len(model["languages"])))
 
-    def __missing__(self, word: str) -> int:
-        row = self[word] = len(self)
-        self.table[row] = _word_scores(word, self.model)
-        return row
-
-    def total(self, words: list[str]) -> np.ndarray:
-        total = np.zeros(self.table.shape[1])
+    def add(self, words: set[str]) -> None:
+        new = [w for w in words if w not in self]
+        if len(self) + len(new) > REMEMBERED_WORDS:
+            self.clear()
+            new = list(words)
+        new.sort(key=len)
+        while new:  # words of about one length at a time, the longest first
+            some = new[-max(1, TOGETHER // (len(new[-1]) + 2)) :]
+            del new[-len(some) :]
+            rows = range(len(self), len(self) + len(some))
+            self.table[rows.start : rows.stop] = _word_scores(some, self.model)
+            self.update(zip(some, rows))
+
+    def totals(self, texts: list[list[str]]) -> np.ndarray:
+        """The summed scores of the words of each text."""
+        words, owners = [w for text in texts for w in text], np.repeat(np.arange(len(texts)), [len(text) for text in texts])
+        total = np.zeros((len(texts), self.table.shape[1]))
         for start in range(0, len(words), REMEMBERED_WORDS // 4):
             some = words[start : start + REMEMBERED_WORDS // 4]
-            if len(self) + len(some) > REMEMBERED_WORDS:
-                self.clear()
-            total += self.table[[self[w] for w in some]].sum(axis=0)
+            self.add(set(some))
+            scores = self.table[np.fromiter(map(self.__getitem__, some), np.int64, len(some))]
+            for language, summed in enumerate(total.T):
+                summed += np.bincount(owners[start : start + len(some)], scores[:, language], len(texts))
         return total
 
 
-def _predict(text: str | None, scores: _Scores) -> tuple[str | None, float]:
-    words, languages = _letters(text or ""), scores.model["languages"]
-    if not words:
-        return UNDETERMINED, 0.0
+def _predict(texts: list[str | None], scores: _Scores) -> list[tuple[str | None, float]]:
+    words, languages = [_letters(t or "") for t in texts], scores.model["languages"]
     if not languages:
-        return None, 0.0
-    total = scores.total(words)
-    chances = np.exp(total - total.max())
-    best = int(chances.argmax())
-    return languages[best], float(chances[best] / chances.sum())
+        return [(None if each else UNDETERMINED, 0.0) for each in words]
+    totals = scores.totals(words)
+    chances = np.exp(totals - totals.max(axis=1, keepdims=True))
+    best, score = chances.argmax(axis=1), chances.max(axis=1) / chances.sum(axis=1)
+    return [(languages[b], float(s)) if each else (UNDETERMINED, 0.0) for each, b, s in zip(words, best, score)]
 
 
 def identify(docs: DataFrame, model: dict, text_col: str = "text") -> DataFrame:
@@ -183,14 +204,14 @@ def identify(docs: DataFrame, model: dict, text_col: str = "text") -> DataFrame:
     are added are replaced.
     """
     names = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    shared = docs.sparkSession.sparkContext.broadcast(model | {"rows": model["chances"].tolist()})
+    shared = docs.sparkSession.sparkContext.broadcast(dict(model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = shared.value.get("scores")  # a worker's next task goes on with what it knows
         if scores is None:
             scores = shared.value["scores"] = _Scores(shared.value)
         for batch in batches:
-            found = [_predict(t.as_py(), scores) for t in batch.column(text_col)]
+            found = [f for texts in text_blocks(batch.column(text_col)) for f in _predict(texts, scores)]
             added = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in names], *added], [*names, "lang_pred", "score"])
 

@@ -100,7 +100,8 @@ def encode_words(words: set[str], vocab: dict) -> None:
         previous = word
 
 
-def _blocks(texts: pa.Array) -> Iterator[list[str | None]]:
+def text_blocks(texts: pa.Array) -> Iterator[list[str | None]]:
+    """Texts in order, about BLOCK_CHARS characters at a time."""
     block, chars = [], 0
     for text in texts:
         block.append(text.as_py())
@@ -115,7 +116,7 @@ def _blocks(texts: pa.Array) -> Iterator[list[str | None]]:
 def encode_texts(texts: pa.Array, vocab: dict) -> pa.Array:
     """Piece ids of each text; NULL stays NULL."""
     known, encoded = vocab["words"], []
-    for block in _blocks(texts):
+    for block in text_blocks(texts):
         words = [MARKED_WORD.findall(SPACE_MARK + t.replace(" ", SPACE_MARK)) if t else [] for t in block]
         new = {w for each in words for w in each if w not in known}
         if len(known) + len(new) > REMEMBERED_WORDS:
