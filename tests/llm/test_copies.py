@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -129,7 +130,9 @@ def covered(texts, length, keep_first):
     return cut
 
 
-def test_repeated_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("per_task", [20_000, 3])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, per_task):
+    monkeypatch.setattr("tidemark.llm.repeats.ANCHORS_PER_TASK", per_task)
     rng = random.Random(4)
     passages = ["".join(rng.choices("abc é", k=rng.randrange(10, 60))) for _ in range(8)]
     texts = ["".join(rng.choice(passages)[rng.randrange(5) :] + rng.choice("xyz") for _ in range(rng.randrange(6))) for _ in range(40)]
@@ -143,3 +146,12 @@ def test_repeated_passages_equal_brute_force(spark):
         cuts = covered(data, 20, keep_first)
         want = {keys[i]: bytes(b for at, b in enumerate(text) if at not in cut) for i, text, cut in zip(order, data, cuts) if cut}
         assert found == want
+
+
+def test_rows_that_repeat_an_id_and_text_share_one_result(spark):
+    rows = [(1, "0123456789" * 3), (1, "0123456789" * 3), (2, "abcdefghijklmnopqrstuvwxyz")]
+    docs = spark.createDataFrame(rows, DOCS)
+    every = cut_repeats(docs, length=25, keep_first=False).collect()
+    assert {bytes(r["kept"]) for r in every} == {b""} and len({r["key"] for r in every}) == 1
+    assert cut_repeats(docs, length=25, keep_first=True).count() == 0
+    assert cut_repeats(docs.limit(0)).count() == 0

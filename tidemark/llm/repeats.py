@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.hashing import MIX, mixed
 from tidemark.llm.layout import stored
 
-# Anchors compared in one task, about.
+# Different surroundings of anchors that are compared in one task, about.
 ANCHORS_PER_TASK = 20_000
 
 
@@ -78,61 +79,58 @@ def repeated_strings(around: list[bytes], back: np.ndarray, ahead: np.ndarray, l
     bytes in common.  With ``keep_first`` a string counts only if an earlier
     one equals it: the previous smaller position in its run of suffixes.
     """
-    numbers: dict = {}
-    which = np.array([numbers.setdefault((b, text), len(numbers)) for b, text in zip(back.tolist(), around)])
-    copies = np.bincount(which)
-    first = np.unique(which, return_index=True)[1]
-    right = np.zeros((len(first), length), np.uint8)
-    left = np.zeros((len(first), int(back.max()) + 1), np.uint8)
-    for row, i in enumerate(first):
-        data = np.frombuffer(around[i], np.uint8)
-        right[row, : len(data) - back[i]] = data[back[i] :][:length]
-        left[row, : back[i]] = data[: back[i]][::-1]
+    right = np.zeros((len(around), length), np.uint8)
+    left = np.zeros((len(around), int(back.max()) + 1), np.uint8)
+    for row, text in enumerate(around):
+        data = np.frombuffer(text, np.uint8)
+        right[row, : len(data) - back[row]] = data[back[row] :][:length]
+        left[row, : back[row]] = data[: back[row]][::-1]
     after, before = _sorted_rows(right), _sorted_rows(left)
-    flags = np.zeros((len(first), left.shape[1]), bool)
+    flags = np.zeros((len(around), left.shape[1]), bool)
     for offset in range(left.shape[1]):
-        live = np.flatnonzero((ahead[first] <= offset) & (offset <= back[first]))
+        live = np.flatnonzero((ahead <= offset) & (offset <= back))
         if len(live):
-            same = _classes(*after, length - offset)[live] * (len(first) + 1) + _classes(*before, offset)[live]
-            # Distinct surroundings are numbered by their first place, so the first of a run is the earliest.
+            same = _classes(*after, length - offset)[live] * (len(around) + 1) + _classes(*before, offset)[live]
             _, earliest, run, count = np.unique(same, return_index=True, return_inverse=True, return_counts=True)
             flags[live, offset] = earliest[run] != np.arange(len(live)) if keep_first else count[run] > 1
-    every = flags[which]
-    again = np.arange(len(which)) != first[which] if keep_first else copies[which] > 1
-    offsets = np.arange(left.shape[1])
-    every[again] = (ahead[again, None] <= offsets) & (offsets <= back[again, None])
-    return every
+    return flags
 
 
 def _anchor_table(texts: DataFrame, length: int) -> DataFrame:
+    """Every anchor with its strings, and ``around``: a hash of their bytes and of its place among them."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data = np.frombuffer(text.as_py() or b"", np.uint8)
-                if len(data) >= length:
-                    columns = anchors(data, length)
-                    yield pa.RecordBatch.from_arrays([pa.array([key] * len(columns[0]), pa.int64()), *map(pa.array, columns)], ["key", "gram", "at", "first", "last"])
+            for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+                text = value.as_py() or b""
+                if len(text) >= length:
+                    gram, at, first, last = anchors(np.frombuffer(text, np.uint8), length)
+                    digests = b"".join([blake2b(text[a : b + length], digest_size=8).digest() for a, b in zip(first.tolist(), last.tolist())])
+                    around = mixed(np.frombuffer(digests, np.uint64) + (at - first).astype(np.uint64)).view(np.int64)
+                    columns = [np.full(len(at), key), gram, around, at, first, last]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "gram", "around", "at", "first", "last"])
 
-    return texts.mapInArrow(run, "key long, gram long, at long, first long, last long")
+    return texts.mapInArrow(run, "key long, gram long, around long, at long, first long, last long")
 
 
-def _surroundings(texts: DataFrame, length: int) -> DataFrame:
-    """For every anchor its place and the bytes of its strings."""
+def _with_places(texts: DataFrame, surroundings: DataFrame) -> DataFrame:
+    places = surroundings.select("place.key", F.struct("gram", "place.at", "place.first", "place.last").alias("anchor"))
+    return texts.join(places.groupBy("key").agg(F.collect_list("anchor").alias("anchors")), "key")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _compared_ranges(texts: DataFrame, surroundings: DataFrame, bins: int, length: int, keep_first: bool) -> DataFrame:
+    """Bytes covered by strings that the surroundings of an anchor share, found by sorting them."""
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text, places in zip(*[c.to_pylist() for c in batch.columns]):
                 rows = [(p["gram"], key, p["at"], p["at"] - p["first"], p["at"] - p["last"], text[p["first"] : p["last"] + length]) for p in places]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i == 5 else pa.int64()) for i, c in enumerate(zip(*rows))], ["gram", "key", "at", "back", "ahead", "around"])
 
-    return texts.mapInArrow(run, "gram long, key long, at long, back long, ahead long, around binary")
-
-
-def _repeated_ranges(surroundings: DataFrame, length: int, keep_first: bool) -> DataFrame:
-    """``key``, ``start``, ``stop``: bytes covered by repeated strings; ranges may overlap."""
-
-    def run(table: pa.Table) -> pa.Table:
+    def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("key", "ascending"), ("at", "ascending")])
+        new = np.append(True, (np.diff(table["key"]) != 0) | (np.diff(table["at"]) != 0))  # rows can repeat an id and text
+        table = table.filter(pa.array(new))
         key, at, back, ahead = [table[c].to_numpy() for c in ("key", "at", "back", "ahead")]
         flags = repeated_strings(table["around"].to_pylist(), back, ahead, length, keep_first)
         edges = np.diff(np.pad(flags, ((0, 0), (1, 1))).astype(np.int8), axis=1)
@@ -140,7 +138,27 @@ def _repeated_ranges(surroundings: DataFrame, length: int, keep_first: bool) ->
         farthest = np.nonzero(edges == -1)[1] - 1
         return pa.table({"key": key[row], "start": at[row] - farthest, "stop": at[row] - nearest + length})
 
-    return surroundings.groupBy("bin").applyInArrow(run, "key long, start long, stop long")
+    around = _with_places(texts, surroundings).mapInArrow(cut_out, "gram long, key long, at long, back long, ahead long, around binary")
+    return around.groupBy(F.pmod(F.xxhash64("gram"), F.lit(bins))).applyInArrow(compare, "key long, start long, stop long")
+
+
+def _counted_ranges(texts: DataFrame, surroundings: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """The same for anchors with too many surroundings for one task: each string is counted by its hash."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, text, places in zip(*[c.to_pylist() for c in batch.columns]):
+                for p in places:
+                    strings = _gram_hashes(np.frombuffer(text[p["first"] : p["last"] + length], np.uint8), length).view(np.int64)
+                    columns = [strings, np.full(len(strings), key), np.arange(p["first"], p["last"] + 1)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["string", "key", "start"])
+
+    strings = stored(_with_places(texts, surroundings).mapInArrow(run, "string long, key long, start long").distinct(), "frequent-strings")
+    counts = strings.groupBy("string").agg(F.count("*").alias("n"), F.min(F.struct("key", "start")).alias("earliest")).filter("n > 1")
+    again = strings.join(counts, "string")
+    if keep_first:
+        again = again.filter(F.struct("key", "start") != F.col("earliest"))
+    return again.select("key", "start", (F.col("start") + length).alias("stop"))
 
 
 def document_key(docs: DataFrame, id_col: str, text_col: str):
@@ -159,17 +177,35 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ``spans`` are the runs of bytes cut, ``kept`` is what remains, as bytes.
 
     Documents with nothing to cut are not in the result: NULL, short and empty
-    texts are among them.  Rows that repeat an id and text repeat each other.
+    texts are among them.  Rows that repeat an id and text repeat each other
+    and have one result; with ``keep_first`` all of them can be the first.
+
+    A common passage is no burden for one task: surroundings that equal each
+    other are combined first, and where one anchor still has too many, its
+    strings are counted over the whole cluster instead of sorted in one place.
     """
     texts = docs.select(document_key(docs, id_col, text_col).alias("key"), docs[text_col].cast("binary").alias("text"))
     table = stored(_anchor_table(texts, length), "anchors")
     repeated = table.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram")
-    places = table.join(repeated, "gram").groupBy("key").agg(F.collect_set(F.struct("gram", "at", "first", "last")).alias("places"))
-    shared = stored(texts.join(places, "key").select("key", "text", "places"), "texts-with-repeats")
-    bins = max(1, shared.agg(F.sum(F.size("places"))).first()[0] or 0) // ANCHORS_PER_TASK + 1
-    around = _surroundings(shared, length).withColumn("bin", F.pmod(F.xxhash64("gram"), F.lit(bins)))
-    ranges = _repeated_ranges(around, length, keep_first).distinct()
-    listed = ranges.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("ranges"))
+    table = stored(table.join(repeated, "gram"), "anchors-repeated")
+    texts = stored(texts.join(table.select("key").distinct(), "key", "left_semi"), "texts-with-repeats")
+
+    # Equal surroundings are copies of each other as a whole; only the first of them is compared with others.
+    place = F.min(F.struct("key", "at", "first", "last")).alias("place")
+    distinct = stored(table.groupBy("gram", "around").agg(F.count("*").alias("copies"), place), "surroundings")
+    copied = table.join(distinct.filter("copies > 1").select("gram", "around", "place"), ["gram", "around"])
+    if keep_first:
+        copied = copied.filter((F.col("key") != F.col("place.key")) | (F.col("at") != F.col("place.at")))
+    ranges = copied.select("key", F.col("first").alias("start"), (F.col("last") + length).alias("stop"))
+
+    kinds = distinct.groupBy("gram").agg(F.count("*").alias("kinds")).filter("kinds > 1")
+    several = stored(distinct.join(kinds, "gram"), "surroundings-compared")
+    few = several.filter(F.col("kinds") <= ANCHORS_PER_TASK)
+    ranges = ranges.unionByName(_compared_ranges(texts, few, few.count() // ANCHORS_PER_TASK + 1, length, keep_first))
+    many = several.filter(F.col("kinds") > ANCHORS_PER_TASK)
+    if not many.isEmpty():
+        ranges = ranges.unionByName(_counted_ranges(texts, many, length, keep_first))
+    listed = ranges.distinct().groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,5 +223,4 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind), pa.array(kept, pa.binary())], ["key", "spans", "kept"])
 
-    joined = shared.select("key", "text").join(listed, "key")
-    return joined.mapInArrow(cut, "key long, spans array<struct<start: long, stop: long>>, kept binary")
+    return texts.join(listed, "key").mapInArrow(cut, "key long, spans array<struct<start: long, stop: long>>, kept binary")
