@@ -186,7 +186,8 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     texts = docs.select(document_key(docs, id_col, text_col).alias("key"), docs[text_col].cast("binary").alias("text"))
     table = stored(_anchor_table(texts, length), "anchors")
-    repeated = table.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram")
+    # Stored, so that the join can split the places of a frequent anchor over many tasks.
+    repeated = stored(table.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram"), "anchor-grams")
     table = stored(table.join(repeated, "gram"), "anchors-repeated")
     texts = stored(texts.join(table.select("key").distinct(), "key", "left_semi"), "texts-with-repeats")
 
