@@ -139,3 +139,8 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark):
         if name == "exact_copies":
             assert [r["doc_id"] for r in docs.collect()] == [2]
     assert "piece_ids" in corpus_pipeline.STAGES[-1][1](spark, docs, "").columns
+
+
+def test_letters_beside_other_signs_are_words():
+    assert language_id._letters("12 m² Ab½c _x_ ²") == ["m", "ab", "c", "x"]
+    assert language_id._letters("² 3 !") == []

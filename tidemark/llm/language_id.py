@@ -30,7 +30,11 @@ TOGETHER = 100_000
 
 def _letters(text: str) -> list[str]:
     """The words of a text: runs of letters in lower case."""
-    return [w for w in WORD.findall(text.lower()) if w.isalpha()]
+    words = WORD.findall(text.lower())
+    if "".join(words).isalpha():
+        return words
+    # Signs such as the superscript 2 count as part of a word for the pattern, but are no letters.
+    return [part for w in words for part in "".join([c if c.isalpha() else " " for c in w]).split()]
 
 
 def _edges(word: str, ids: dict, starts: set) -> list[tuple[int, int, int]]:
