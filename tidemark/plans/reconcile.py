@@ -9,13 +9,16 @@ order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.normalize import canonical_decimal, normalize_text, pad_fraction, strip_token_zeros
 from tidemark.functions.weeks import week_start
 from tidemark.io import fresh_dir, output_dir, read_table
 from tidemark.operators.diff import (
+    ORDER_KEYS,
+    TRADE_EVENT_TYPES,
+    TRADE_KEYS,
     any_differs,
     diff_all_event_types,
     diff_cells,
@@ -223,6 +226,50 @@ def normalized_mismatch_rate_by_reporter_week(spark: SparkSession, tables_dir: s
     )
 
 
+def _event_second():
+    """Event time to the second, the same in both systems' formats."""
+    return F.substring("event_timestamp", 1, 15).alias("second")
+
+
+def reissued_event_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events that UAT reports under a new id, which a diff by id shows as deleted and inserted.
+
+    Ids that only one side has match when type, order (or trade) and second
+    agree.  Ambiguous matches are reported too, with ``is_unique`` false.
+    """
+    prod, uat = event_sides(spark, tables_dir)
+
+    def only_in(own: DataFrame, other: DataFrame, name: str) -> DataFrame:
+        is_trade = F.col("event_type").isin(*TRADE_EVENT_TYPES)
+        keys = [F.when(is_trade, F.col(t)).otherwise(F.col(o)).alias(k) for t, o, k in zip(TRADE_KEYS, ORDER_KEYS, ("key_id", "key_date"))]
+        unmatched = own.join(other.select("firm_roe_id"), "firm_roe_id", "left_anti")
+        return unmatched.select(F.col("firm_roe_id").alias(name), "event_type", *keys, _event_second()).distinct()
+
+    left, right = only_in(prod, uat, "prod_firm_roe_id"), only_in(uat, prod, "uat_firm_roe_id")
+    pairs = left.join(right, ["event_type", "key_id", "key_date", "second"]).select("prod_firm_roe_id", "uat_firm_roe_id").distinct()
+    alone = [F.count(F.lit(1)).over(Window.partitionBy(c)) == 1 for c in pairs.columns]
+    return pairs.withColumn("is_unique", alone[0] & alone[1])
+
+
+def order_lifecycle_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose events follow each other differently in production and UAT.
+
+    Copies and resends of an event count once; event ids are not compared
+    between the sides.  An order that one side lacks has no events there.
+    """
+
+    def lives(events: DataFrame, name: str) -> DataFrame:
+        known = events.dropna(subset=list(ORDER_KEYS)).select(*ORDER_KEYS, "firm_roe_id", "event_type", _event_second()).distinct()
+        in_time = F.sort_array(F.collect_list(F.struct("second", "event_type")))
+        return known.groupBy(*ORDER_KEYS).agg(in_time["event_type"].alias(name))
+
+    prod, uat = event_sides(spark, tables_dir)
+    both = lives(prod, "prod_events").join(lives(uat, "uat_events"), list(ORDER_KEYS), "full")
+    none = F.array().cast("array<string>")
+    both = both.withColumns({c: F.coalesce(c, none) for c in ("prod_events", "uat_events")})
+    return both.filter(~F.col("prod_events").eqNullSafe(F.col("uat_events")))
+
+
 def key_candidates_by_event_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well each column, or pair of columns, identifies events and matches the two sides."""
     prod, uat = event_sides(spark, tables_dir)
