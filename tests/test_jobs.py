@@ -425,6 +425,26 @@ def test_match_monitor_alerts_only_unmatched_events(spark, tables):
     settled = {u for u in unmatched if u[2] + wait < final_watermark - dt.timedelta(minutes=1)}
     assert settled <= got
     assert len(got) > 0
+    assert got == unmatched and len(alerts) == sum(
+        (r.firm_roe_id, missing, r.ingest_ts.to_pydatetime()) in unmatched
+        for name, missing in (("prod", "uat"), ("uat", "prod"))
+        for r in sides[name].itertuples()
+    )
+
+
+def test_match_monitor_alerts_the_last_events_of_a_finished_input(spark):
+    # Events made up for the test: (id, hours before the end of the input).
+    sides = {"prod": [("old", 60), ("pair", 3), ("apart", 9), ("edge", 25), ("late", 2), ("late", 2), ("end", 0)],
+             "uat": [("pair", 2), ("apart", 7), ("new", 1), ("end", 0)]}
+    folder = fresh_dir(spark, "test", "match_monitor")
+    end = dt.datetime(2025, 5, 1)
+    for name, rows in sides.items():
+        landed = [(k, "MENO", "FIRM", end - dt.timedelta(hours=h)) for k, h in rows]
+        schema = "firm_roe_id string, event_type string, cat_reporter_imid string, ingest_ts timestamp_ntz"
+        spark.createDataFrame(landed, schema).write.parquet(f"{folder}/{name}_order_events.parquet")
+    alerts = streams.streaming_uat_match_monitor(spark, folder).collect()
+    found = sorted((a.firm_roe_id, a.missing_on, (end - a.seen_at) / dt.timedelta(hours=1)) for a in alerts)
+    assert found == [("apart", "prod", 7), ("apart", "uat", 9), ("edge", "uat", 25), ("late", "uat", 2), ("late", "uat", 2), ("new", "prod", 1), ("old", "uat", 60)]
 
 
 def test_null_safe_keys(spark):

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.io import fresh_dir, table_path
+from tidemark.io import fresh_dir, read_table, table_path
 from tidemark.streaming.counts import counts_table, keep_weekly_counts
 from tidemark.streaming.landing import land_events, landed_table
-from tidemark.streaming.monitor import monitor_matches
+from tidemark.streaming.monitor import closing_alerts, final_watermark, monitor_matches
 from tidemark.streaming.sources import parquet_stream
 
 PROD = "prod_order_events"
@@ -35,5 +35,8 @@ def streaming_uat_match_monitor(spark: SparkSession, tables_dir: str, wait: str
     out = fresh_dir(spark, "streams", "match_monitor")
     prod = parquet_stream(spark, table_path(tables_dir, PROD))
     uat = parquet_stream(spark, table_path(tables_dir, UAT))
-    monitor_matches(prod, uat, f"{out}/alerts", f"{out}/checkpoint", wait).awaitTermination()
-    return spark.read.parquet(f"{out}/alerts")
+    monitor = monitor_matches(prod, uat, f"{out}/alerts", f"{out}/checkpoint", wait)
+    monitor.awaitTermination()
+    alerts = spark.read.parquet(f"{out}/alerts")
+    tables = [read_table(spark, tables_dir, name) for name in (PROD, UAT)]
+    return alerts.unionByName(closing_alerts(*tables, alerts, final_watermark(monitor), wait))

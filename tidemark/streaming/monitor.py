@@ -6,6 +6,9 @@ state; once the watermark passes an event's landing time plus ``wait``
 without a partner, the join emits it with the other side NULL, and the
 monitor turns that into an alert.  Alerts go to an append-only Parquet table
 whose commit log makes a restarted query neither lose nor repeat them.
+
+The watermark never passes the last events of an input that has ended;
+``closing_alerts`` finds those among them that have no partner.
 """
 
 from __future__ import annotations
@@ -64,3 +67,46 @@ def monitor_matches(prod: DataFrame, uat: DataFrame, table_path: str, checkpoint
         .trigger(availableNow=True)
         .start()
     )
+
+
+def final_watermark(query) -> str | None:
+    """The watermark that a stopped query reached, or None if it read nothing."""
+    progress = query.lastProgress
+    return progress["eventTime"].get("watermark") if progress else None
+
+
+def closing_alerts(
+    prod: DataFrame,
+    uat: DataFrame,
+    alerts: DataFrame,
+    watermark: str | None,
+    wait: str = "1 hour",
+    key: str = "firm_roe_id",
+    ts_col: str = "ingest_ts",
+) -> DataFrame:
+    """The alerts that ``alerts`` still lacks once no more events will come.
+
+    ``prod`` and ``uat`` are the finished tables, not streams.  Only events
+    that ``watermark`` has not settled are compared: those that landed less
+    than ``wait`` before it, or later, or at an unknown time.
+    """
+    window = F.expr(f"INTERVAL {wait}")
+    # The join state rounds times; alerts it has already given are taken out below.
+    since = F.lit(watermark).cast("timestamp") - window - F.expr("INTERVAL 1 second")
+
+    def landed(df: DataFrame, start) -> DataFrame:
+        ts = F.col(ts_col).cast("timestamp")
+        return df if watermark is None else df.filter(ts.isNull() | (ts >= start))
+
+    def without_partner(own: DataFrame, other: DataFrame, missing_on: str) -> DataFrame:
+        seen = landed(own, since).select(
+            key, F.lit(missing_on).alias("missing_on"), "event_type", "cat_reporter_imid",
+            F.col(ts_col).cast("timestamp").alias("seen_at"),
+        )
+        partners = landed(other, since - window).select(F.col(key).alias("_key"), F.col(ts_col).cast("timestamp").alias("_ts"))
+        near = F.col("_ts").between(F.col("seen_at") - window, F.col("seen_at") + window)
+        return seen.join(partners, (F.col(key) == F.col("_key")) & near, "left_anti")
+
+    missing = without_partner(prod, uat, "uat").unionByName(without_partner(uat, prod, "prod"))
+    given = alerts if watermark is None else alerts.filter(F.col("seen_at").isNull() | (F.col("seen_at") >= since))
+    return missing.exceptAll(given.select(*missing.columns))
