@@ -28,6 +28,12 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark, shards):
     assert sums.max() - sums.min() <= 100
 
 
+def test_sources_with_a_long_common_prefix_are_kept_apart(spark):
+    docs = spark.range(80).selectExpr("id AS doc_id", "10L AS size", "concat('common_crawl_', substr('dbca', int(id % 4) + 1, 1)) AS source")
+    found = shard_by_metadata(docs, "size", ["source"], shards=4)
+    assert sorted(found.select("source", "shard").distinct().collect()) == [(f"common_crawl_{c}", i) for i, c in enumerate("abcd")]
+
+
 def test_target_bytes_set_the_number_of_shards(spark):
     docs = spark.range(100).selectExpr("id AS doc_id", "10L AS size")
     assert shard_by_metadata(docs, "size", ["size"], target_bytes=250).select("shard").distinct().count() == 4

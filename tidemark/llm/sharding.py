@@ -4,24 +4,35 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tidemark.llm.layout import MAX_BROADCAST_ROWS, PART, in_order, packed, running_total, stored, unpacked
 
 
-def _coordinate(df: DataFrame, name: str):
-    """A number that orders the values of a column; NULL and NaN count as 0.
+def _is_number(df: DataFrame, name: str) -> bool:
+    return isinstance(df.schema[name].dataType, NumericType)
 
-    Text counts by its first six bytes; values that share them are ties,
-    which the tree splits by id.
-    """
-    if isinstance(df.schema[name].dataType, NumericType):
+
+def _coordinate(df: DataFrame, name: str) -> Column:
+    """What orders the values of a column: a number, where NULL and NaN count as 0, or text."""
+    if _is_number(df, name):
         return F.coalesce(F.nanvl(df[name].cast("double"), F.lit(0.0)), F.lit(0.0))
-    prefix = F.rpad(F.hex(F.substring(df[name].cast("string").cast("binary"), 1, 6)), 12, "0")
-    return F.coalesce(F.conv(prefix, 16, 10).cast("double"), F.lit(0.0))
+    return df[name].cast("string")
+
+
+def _with_positions(points: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Each text in ``axes`` replaced by its position among the column's distinct values in order; NULL is 0."""
+    values = reduce(DataFrame.unionByName, [points.select(F.lit(a).alias("_axis"), F.col(a).alias("_value")).distinct() for a in axes])
+    ordered = in_order(values.filter("_value IS NOT NULL").withColumn("_one", F.lit(1)), ["_axis", "_value"], "shard-values")
+    positions = stored(running_total(ordered, "_axis", ["_value"], "_one", "_position"), "shard-positions")
+    for a in axes:
+        own = positions.filter(F.col("_axis") == a).select(F.col("_value").alias(a), "_position")
+        points = points.join(own, a, "left").withColumn(a, F.coalesce(F.col("_position").cast("double"), F.lit(0.0))).drop("_position")
+    return stored(points, "shard-placed")
 
 
 def shard_by_metadata(
@@ -49,6 +60,9 @@ def shard_by_metadata(
         packed(docs), docs[size_col].alias("_size"), docs[id_col].alias("_id"), F.xxhash64(docs[id_col]).alias("_tie"), F.lit(0).alias("_first"), *[_coordinate(docs, d).alias(a) for d, a in zip(dimensions, axes)]
     )
     points = stored(points, "shard-points")
+    texts = [a for d, a in zip(dimensions, axes) if not _is_number(docs, d)]
+    if texts:
+        points = _with_positions(points, texts)
     whole = points.agg(F.sum("_size"), *[F.max(a) - F.min(a) for a in axes]).first()
     if shards is None:
         shards = max(1, math.ceil((whole[0] or 0) / target_bytes))
