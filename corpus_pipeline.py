@@ -8,6 +8,7 @@ all but the last return documents with the columns they came with.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.io import read_table
 from tidemark.llm import exact_dedup, language_id, mixing, ngram_join, pieces
@@ -16,10 +17,10 @@ from tidemark.llm.queries import MAX_COPIES, SOURCE_WEIGHTS
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents written in a language; those without any letters go."""
+    """Documents written in a language, which is filled in where ``lang`` is NULL; those without any letters go."""
     found = language_id.identify(docs, language_id.learn(docs))
     kept = found.filter(found["lang_pred"].isNull() | (found["lang_pred"] != language_id.UNDETERMINED))
-    return kept.select(*docs.columns)
+    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -147,6 +147,13 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark):
     assert "piece_ids" in corpus_pipeline.STAGES[-1][1](spark, docs, "").columns
 
 
+def test_pipeline_fills_in_missing_languages(spark):
+    rows = [(1, "der und die", "de"), (2, "the and of", "en"), (3, "und die der", None), (4, "of the", None), (5, "the of", "de"), (6, "12", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_languages(spark, docs, "")
+    assert {r["doc_id"]: r["lang"] for r in kept.collect()} == {1: "de", 2: "en", 3: "de", 4: "en", 5: "de"}
+
+
 def test_letters_beside_other_signs_are_words():
     assert language_id._letters("12 m² Ab½c _x_ ²") == ["m", "ab", "c", "x"]
     assert language_id._letters("² 3 !") == []
