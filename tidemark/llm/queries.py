@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.io import read_table
-from tidemark.llm import embedding_dedup, exact_dedup, language_id, mixing, ngram_join, pieces, quality, repeats, sharding, url_rules
+from tidemark.io import fresh_dir, read_table
+from tidemark.llm import embedding_dedup, exact_dedup, language_id, mixing, ngram_join, pieces, quality, repeats, sharding, url_rules, warc
 
 SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -98,3 +98,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     model = quality.learn(docs, read_table(spark, tables_dir, "labels"))
     return quality.judge(docs, model, host_col="source", path_col="lang")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages as records of web archives, each payload stored once, as they are read back."""
+    pages = read_table(spark, tables_dir, "pages")
+    records = pages.select(F.col("page_id").alias("record_id"), "url", F.col("html").cast("binary").alias("payload"))
+    folder = fresh_dir(spark, "llm", "archives")
+    warc.write_warc(warc.first_of_payload(records, "record_id", "payload"), folder)
+    return warc.read_warc(spark, folder).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to")
+    )
