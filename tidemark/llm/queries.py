@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.io import fresh_dir, read_table
-from tidemark.llm import embedding_dedup, exact_dedup, language_id, mixing, ngram_join, pieces, quality, repeats, sharding, url_rules, warc
+from tidemark.llm import collocations, embedding_dedup, exact_dedup, language_id, mixing, ngram_join, pieces, quality, repeats, sharding, url_rules, warc
 
 SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -109,3 +109,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.read_warc(spark, folder).select(
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to")
     )
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
