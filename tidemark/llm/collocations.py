@@ -26,9 +26,9 @@ STOP = r"[.,;:!?\x0A-\x0D]"
 GAP = r"[\x20\x09]+"
 UNKNOWN = "und"
 # The memory budget: suffixes in a subtree, about 150 bytes each.
-SUBTREE_SUFFIXES = 1_500_000
+SUBTREE_SUFFIXES = 750_000
 # Text that a task turns into suffixes at once.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 # By language, the prefixes with more suffixes than fit the budget, and how many they have.
 Frequent = dict[str, dict[str, int]]
@@ -183,7 +183,8 @@ def count_phrases(
         if not above or depth == most_words:
             break
         counts = _prefix_counts(texts, depth, frequent)
-    dealt = _dealt_suffixes(texts, most_words, frequent, total // budget + 1)
+    subtrees = total // budget + 1
+    dealt = _dealt_suffixes(texts, most_words, frequent, subtrees).repartition(subtrees, "lang", "subtree")
     phrases = dealt.groupBy("lang", "subtree").applyInArrow(_subtree_phrases(most_words, least, frequent), "lang string, phrase string, count long")
     known = [(lang, phrase, count) for lang, found in frequent.items() for phrase, count in found.items() if count >= least]
     phrases = phrases.unionByName(spark.createDataFrame(known, phrases.schema))
