@@ -29,6 +29,7 @@ from tidemark.operators.diff import (
     pair_tables,
 )
 from tidemark.operators.columns import sort_by_keys
+from tidemark.operators.history import difference_history
 from tidemark.operators.keys import key_candidates
 from tidemark.operators.pairing import LEFT, RIGHT, side
 from tidemark.operators.weekly import replace_week
@@ -163,6 +164,13 @@ def reconciliation_weekly_report(spark: SparkSession, tables_dir: str) -> DataFr
     return stored.sparkSession.read.schema(stored.schema).parquet(path) if stale else stored
 
 
+def reconciliation_break_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each differing cell opened over weekly runs, and when late or corrected events resolved it, stored."""
+    prod, uat = event_sides(spark, tables_dir)
+    history = difference_history(prod, uat, "firm_roe_id", LANDING_TIME, EVENT_NORMALIZERS)
+    return store_table(history, fresh_dir(spark, "reports", "reconciliation_break_history"))
+
+
 def mismatch_counts_by_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Differing cells and distinct affected events per column."""
     prod, uat = event_sides(spark, tables_dir)
