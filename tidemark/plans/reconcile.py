@@ -32,6 +32,8 @@ from tidemark.operators.columns import sort_by_keys
 from tidemark.operators.history import difference_history
 from tidemark.operators.keys import key_candidates
 from tidemark.operators.pairing import LEFT, RIGHT, side
+from tidemark.operators.ranges import diff_rows_in_ranges
+from tidemark.operators.surplus import diff_one_to_one
 from tidemark.operators.weekly import replace_week
 from tidemark.sinks import store_table
 
@@ -81,6 +83,20 @@ def order_event_row_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_table(report, fresh_dir(spark, "reports", "order_event_row_diff"))
 
 
+def order_event_row_diff_in_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same report, made only from the days and ranges of event ids that differ, stored."""
+    prod, uat = event_sides(spark, tables_dir)
+    report = diff_rows_in_ranges(prod, uat, EVENT_KEY, exclude=[LANDING_TIME], range_of=F.substring("firm_roe_id", 1, 8))
+    return store_table(report, fresh_dir(spark, "reports", "order_event_row_diff_in_ranges"))
+
+
+def order_event_one_to_one_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surplus and changed events, each reported once although event ids repeat, stored."""
+    prod, uat = event_sides(spark, tables_dir)
+    report = diff_one_to_one(prod, uat, EVENT_KEY, LANDING_TIME, EVENT_NORMALIZERS)
+    return store_table(report, fresh_dir(spark, "reports", "order_event_one_to_one_diff"))
+
+
 def order_event_changed_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reported event, the comma-joined names of its differing columns."""
     prod, uat = event_sides(spark, tables_dir)

@@ -9,6 +9,8 @@ bound by position to nullable strings; nothing is inferred.  Compressed files
 
 from __future__ import annotations
 
+import csv
+import io
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
+from tidemark.sources.files import binary_files
+from tidemark.sources.fs import filesystem_and_path
+from tidemark.sources.records import RANGE_BYTES, csv_records
+
 # Reader options for RFC 4180 text.
 RFC4180_OPTIONS = {
     "sep": ",",
@@ -27,6 +33,9 @@ RFC4180_OPTIONS = {
     "multiLine": "false",
 }
 
+# Stands for an unquoted empty field while a line is parsed: a code point that is no character.
+NO_TEXT = "\uffff"
+
 
 def string_schema(columns: Sequence[str]) -> StructType:
     """Nullable string columns in the given order."""
@@ -60,13 +69,13 @@ def _without_first_lines(lines: DataFrame) -> DataFrame:
     return placed.mapInArrow(run, "line string")
 
 
-def parse_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = (), sep: str = ",") -> DataFrame:
+def parse_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = (), sep: str = ",", **options: str) -> DataFrame:
     """Parse the column ``line`` into the columns of ``schema``, after those of ``keep``.
 
     A trailing CR is not data, and empty lines give no row.
     """
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
-    parsed = F.from_csv(text, schema.simpleString(), RFC4180_OPTIONS | {"sep": sep})
+    parsed = F.from_csv(text, schema.simpleString(), RFC4180_OPTIONS | {"sep": sep} | options)
     rows = lines.filter(text != "").select(*keep, parsed.alias("_parsed"))
     return rows.select(*keep, *[F.col("_parsed").getField(f.name).alias(f.name) for f in schema.fields])
 
@@ -109,6 +118,25 @@ def read_csv_ragged(
     return _read_lines(spark, path, positional_schema(max_cols), False, sep, path_glob)
 
 
+def read_csv_report(spark: SparkSession, path: str, path_glob: str | None = None, sep: str = ",", range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Headed CSV whose quoted fields may hold line breaks, as text under the names of its header.
+
+    Values come back as they were written; an unquoted empty field is NULL, a
+    quoted one is empty text.  Files have to be uncompressed and may have any
+    size, as many tasks read one file.  All files share one header.  A folder
+    without data gives a table without columns.
+    """
+    files = binary_files(spark, path, path_glob).filter("length > 0")
+    first = files.select("path").orderBy("path").first()
+    if first is None:
+        return spark.createDataFrame([], StructType([]))
+    filesystem, name = filesystem_and_path(first["path"])
+    with io.TextIOWrapper(filesystem.open_input_stream(name), "utf-8", newline="") as file:
+        names = next(csv.reader(file, delimiter=sep))
+    records = csv_records(spark, path, path_glob, range_bytes).filter("start > 0")
+    return parse_lines(records, positional_schema(len(names)), sep=sep, multiLine="true", lineSep="\n", nullValue=NO_TEXT).toDF(*names)
+
+
 def read_csv_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A headed CSV, or an empty table when the path is missing or empty.
 
