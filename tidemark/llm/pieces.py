@@ -9,6 +9,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
@@ -17,10 +18,12 @@ MODEL_FILE = "piece_bpe_32k.model"
 # A part that pieces do not cross: the marks of the spaces before it, then letters or other characters.
 # The superscript 2 counts as no letter, as a piece joins it with a full stop.
 MARKED_WORD = re.compile(r"▁*(?:[^\W\d_²]+|(?:[^\w▁]|[\d_²])+)|▁+")
-# Encoded words that a Python worker remembers (about 80 MB); then it starts anew.
-REMEMBERED_WORDS = 300_000
+# Encoded words that a Python worker remembers (about 30 MB); then it starts anew.
+REMEMBERED_WORDS = 100_000
 # Characters of text whose words are looked up together.
 BLOCK_CHARS = 1_000_000
+# Texts that a worker turns into one batch of results.
+SLICE_BYTES = 4 << 20
 
 
 def load_vocabulary(model_file: str | None = None) -> dict:
@@ -143,28 +146,55 @@ def decode_ids(ids: pa.Array, vocab: dict) -> pa.Array:
     return pa.array(decoded, pa.string())
 
 
-def _map_column(df: DataFrame, source: str, target: str, kind, convert, vocab: dict) -> DataFrame:
-    """Add ``target`` (replacing a column of that name), made from ``source`` batch by batch."""
-    names = [c for c in df.columns if c != target]
-    schema = StructType([df.schema[c] for c in names]).add(target, kind)
+def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """A batch's rows in order, about SLICE_BYTES of ``column`` at a time."""
+    values = batch.column(column)
+    sizes = pc.multiply(pc.list_value_length(values), 4) if pa.types.is_list(values.type) else pc.binary_length(values)
+    ends = np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES)))
+        yield batch.slice(start, end - start)
+        start = end
+
+
+def _with_columns(df: DataFrame, source: str, steps: dict, vocab: dict, left_out: str | None = None) -> DataFrame:
+    """Add a column for each of ``steps``, made from the one before it, first from ``source``.
+
+    ``steps`` maps its name to its type and the function that makes it.
+    Columns of these names are replaced, and ``left_out`` goes to the workers
+    but does not come back.
+    """
+    names = [c for c in df.columns if c not in steps and c != left_out]
+    schema = StructType([df.schema[c] for c in names])
+    for name, (kind, _) in steps.items():
+        schema = schema.add(name, kind)
+    convert = {name: function for name, (_, function) in steps.items()}
     shared = df.sparkSession.sparkContext.broadcast(vocab)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = convert(batch.column(source), shared.value)
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in names], made], [*names, target])
+            for part in _slices(batch, source):
+                made = [part.column(source)]
+                for function in convert.values():
+                    made.append(function(made[-1], shared.value))
+                yield pa.RecordBatch.from_arrays([*[part.column(c) for c in names], *made[1:]], [*names, *convert])
 
     return df.mapInArrow(run, schema)
 
 
-def encode(df: DataFrame, text_col: str = "text", ids_col: str = "piece_ids", vocab: dict | None = None) -> DataFrame:
-    """Add the SentencePiece ids of every text.
+def encode(
+    df: DataFrame, text_col: str = "text", ids_col: str = "piece_ids", vocab: dict | None = None, keep_text: bool = True
+) -> DataFrame:
+    """Add the SentencePiece ids of every text, or put them in its place.
 
     They equal those of the SentencePiece library for the same model.  NULL
     gives NULL, an empty text an empty list.  Texts of any length are read
     whole, one block of texts in memory at a time.
     """
-    return _map_column(df, text_col, ids_col, ArrayType(IntegerType()), encode_texts, vocab or load_vocabulary())
+    steps = {ids_col: (ArrayType(IntegerType()), encode_texts)}
+    return _with_columns(df, text_col, steps, vocab or load_vocabulary(), None if keep_text else text_col)
 
 
 def decode(df: DataFrame, ids_col: str = "piece_ids", text_col: str = "decoded", vocab: dict | None = None) -> DataFrame:
@@ -173,4 +203,15 @@ def decode(df: DataFrame, ids_col: str = "piece_ids", text_col: str = "decoded",
     It equals the encoded text, except that the mark U+2581 itself reads as a
     space, as the format has it.
     """
-    return _map_column(df, ids_col, text_col, StringType(), decode_ids, vocab or load_vocabulary())
+    return _with_columns(df, ids_col, {text_col: (StringType(), decode_ids)}, vocab or load_vocabulary())
+
+
+def encode_and_decode(
+    df: DataFrame, text_col: str = "text", ids_col: str = "piece_ids", decoded_col: str = "decoded", vocab: dict | None = None
+) -> DataFrame:
+    """The ids of every text and the text that they spell, in place of the text; see ``encode`` and ``decode``.
+
+    Both are made in one pass, with one vocabulary in a worker.
+    """
+    steps = {ids_col: (ArrayType(IntegerType()), encode_texts), decoded_col: (StringType(), decode_ids)}
+    return _with_columns(df, text_col, steps, vocab or load_vocabulary(), text_col)

@@ -49,8 +49,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and the text they decode to."""
-    encoded = pieces.encode(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    return pieces.decode(encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids"))
+    encoded = pieces.encode_and_decode(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "decoded")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
