@@ -2,11 +2,15 @@
 
 ``STAGES`` lists their names and functions.  Each takes (spark, docs, sf_dir),
 where ``sf_dir`` is the folder of the input tables, and returns a DataFrame;
-all but the last return documents with the columns they came with.
+all but the last return documents with the columns they came with, whatever
+their names.  Documents need ``doc_id``, ``text``, ``lang`` and ``source``;
+NULLs, repeated rows and an empty table are handled as the operators say.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +20,19 @@ from tidemark.llm.layout import stored
 from tidemark.llm.queries import MAX_COPIES, SOURCE_WEIGHTS
 
 
+def set_apart(docs: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``docs`` with private names for all columns but those that stages use, and a function that gives the names back."""
+    names = {c: c if c in ("doc_id", "text", "lang", "source") else f"_column{i}" for i, c in enumerate(docs.columns)}
+    apart = docs.select(*[docs[c].alias(name) for c, name in names.items()])
+    return apart, lambda df: df.select(*[df[name].alias(c) for c, name in names.items()])
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents written in a language, which is filled in where ``lang`` is NULL; those without any letters go."""
+    docs, named = set_apart(docs)
     found = language_id.identify(docs, language_id.learn(docs))
     kept = found.filter(found["lang_pred"].isNull() | (found["lang_pred"] != language_id.UNDETERMINED))
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    return named(kept.withColumn("lang", F.coalesce("lang", "lang_pred")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,13 +47,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that sources have their target weights."""
+    docs, named = set_apart(docs)
     sizes = mixing.source_sizes(docs.withColumn("size", mixing.word_count(docs["text"])), "source", "size")
-    return mixing.repeat(mixing.mix(docs, mixing.capped_targets(sizes, SOURCE_WEIGHTS, MAX_COPIES), cap=MAX_COPIES))
+    return named(mixing.repeat(mixing.mix(docs, mixing.capped_targets(sizes, SOURCE_WEIGHTS, MAX_COPIES), cap=MAX_COPIES)))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Piece ids in place of texts."""
-    return pieces.encode(docs).drop("text")
+    return pieces.encode(docs, keep_text=False)
 
 
 STAGES = [

@@ -72,11 +72,13 @@ def test_one_key_with_many_rows(spark):
 
 
 def test_numbers_of_a_group_that_fills_many_partitions(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     df = spark.range(10_000).select(F.when(F.col("id") % 3 > 0, F.lit("big")).alias("g"), F.hash("id").alias("v"), "id")
-    found = numbered(df, ["g"], ["v", "id"], "n")
-    assert found.select(F.spark_partition_id()).distinct().count() > 1
+    found = numbered(df, ["g"], ["v", "id"], "n").withColumn("_part", F.spark_partition_id())
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found.groupBy("g", "_part").count().filter("g = 'big'").count() > 1
     want = defaultdict(list)
     for r in df.collect():
         want[r["g"]].append((r["v"], r["id"]))
     want = [(g, v, i, n) for g, rows in want.items() for n, (v, i) in enumerate(sorted(rows), 1)]
-    assert_same_rows(found.collect(), want)
+    assert_same_rows(found.drop("_part").collect(), want)

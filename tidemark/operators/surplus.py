@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tidemark.operators.diff import Normalizer, changed_columns, diff_code, with_compared_values
 from tidemark.operators.numbering import numbered
 from tidemark.operators.pairing import LEFT, RIGHT, pair_rows, qcol, require_columns, side, value_columns
-from tidemark.operators.quality import row_fingerprint
 
 SIDE, KIND, NUMBER = "_side", "_kind", "row_number"
 
@@ -32,8 +31,9 @@ def surplus_rows(
     names = [landed, *keys, *columns]
     rows = left.select(*map(qcol, names), F.lit(0).alias(SIDE)).unionByName(right.select(*map(qcol, names), F.lit(1).alias(SIDE)))
     same = {c: fn(qcol(c)) for c, fn in (normalizers or {}).items()}
-    compared = rows.select(*map(qcol, rows.columns), *[same.get(c, qcol(c)).cast("string").alias(f"_same{i}") for i, c in enumerate((*keys, *columns))])
-    rows = compared.select(*map(qcol, rows.columns), row_fingerprint(compared.columns[len(rows.columns) :]).alias(KIND))
+    compared = F.struct(*[same.get(c, qcol(c)).cast("string").alias(f"v{i}") for i, c in enumerate((*keys, *columns))])
+    # JSON leaves out NULL and keeps texts apart, so equal digests mean equal rows.
+    rows = rows.withColumn(KIND, F.unhex(F.sha2(F.to_json(compared), 256)))
 
     counts = rows.groupBy(KIND).agg(F.count_if(F.col(SIDE) == 0).alias("_n0"), F.count_if(F.col(SIDE) == 1).alias("_n1")).filter("_n0 != _n1")
     kept = rows.join(counts, KIND).filter((F.col(SIDE) == 0) == (F.col("_n0") > F.col("_n1")))
