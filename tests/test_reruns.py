@@ -34,6 +34,20 @@ def test_a_week_rewritten_without_rows_is_empty(spark):
     assert written == [1, 0, 1]
 
 
+def test_weekly_report_forgets_mended_differences(spark, tmp_path):
+    # Ids made up for the test: one starts with a date, the other with none.
+    events_of = spark.read.parquet(f"{scale_dir('sf0.001')}/prod_order_events.parquet").limit(1)
+    ids = F.explode(F.array(F.lit("20250107_A_1"), F.lit("undated"), F.lit("20250115_A_2")))
+    prod = events_of.drop("firm_roe_id").select(ids.alias("firm_roe_id"), "*").select(*events_of.columns).withColumn("side", F.lit("B"))
+    counts = []
+    for wrong in (["20250107_A_1", "undated", "20250115_A_2"], ["20250115_A_2"], []):
+        uat = prod.withColumn("side", F.when(F.col("firm_roe_id").isin(wrong), "SL").otherwise(F.col("side")))
+        prod.write.mode("overwrite").parquet(str(tmp_path / "prod_order_events.parquet"))
+        uat.write.mode("overwrite").parquet(str(tmp_path / "uat_order_events.parquet"))
+        counts.append(reconcile.reconciliation_weekly_report(spark, str(tmp_path)).count())
+    assert counts == [3, 1, 0]
+
+
 def test_a_partition_without_its_file_is_completed(spark):
     import datetime as dt
 

@@ -31,6 +31,8 @@ from tidemark.io import has_files, make_dirs, write_bytes
 from tidemark.sinks import MAX_RECORDS_PER_FILE, rebalance_for_write, store_table
 
 WEEK_COLUMN = "week_start"
+# Spark's name for the partition of NULL.
+NO_WEEK = "__HIVE_DEFAULT_PARTITION__"
 
 
 def with_week(df: DataFrame, ts_col: str) -> DataFrame:
@@ -92,7 +94,8 @@ def table_location(root: str, table: str) -> str:
 
 
 def partition_location(table_path: str, start) -> str:
-    return f"{table_path}/{WEEK_COLUMN}={start.isoformat()}"
+    """Folder of the week starting ``start``; None stands for rows without a week."""
+    return f"{table_path}/{WEEK_COLUMN}={NO_WEEK if start is None else start.isoformat()}"
 
 
 def replace_week(rows: DataFrame, table_path: str, start) -> None:

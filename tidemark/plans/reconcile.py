@@ -175,7 +175,7 @@ def reconciliation_weekly_report(spark: SparkSession, tables_dir: str) -> DataFr
     # As many as there are weeks in the calendar of the events.
     covered = {r[0] for r in weeks.distinct().collect()} - {r[0] for r in report.select("week_start").distinct().collect()}
     stale = covered & {r[0] for r in stored.select("week_start").distinct().collect()}
-    for start in stale - {None}:
+    for start in stale:
         replace_week(report.limit(0), path, start)
     return stored.sparkSession.read.schema(stored.schema).parquet(path) if stale else stored
 
