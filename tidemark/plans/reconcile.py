@@ -31,6 +31,7 @@ from tidemark.operators.diff import (
 from tidemark.operators.columns import sort_by_keys
 from tidemark.operators.history import difference_history
 from tidemark.operators.keys import key_candidates
+from tidemark.operators.minimal_keys import minimal_keys
 from tidemark.operators.pairing import LEFT, RIGHT, side
 from tidemark.operators.ranges import diff_rows_in_ranges
 from tidemark.operators.surplus import diff_one_to_one
@@ -300,6 +301,12 @@ def key_candidates_by_event_type(spark: SparkSession, tables_dir: str) -> DataFr
     return key_candidates(prod, uat, "event_type", exclude=[LANDING_TIME])
 
 
+def minimal_keys_by_event_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every smallest set of columns that identifies the events of a type on both sides."""
+    prod, uat = event_sides(spark, tables_dir)
+    return minimal_keys(prod, uat, "event_type", exclude=[LANDING_TIME])
+
+
 def format_drift_by_reporter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reporting firm, event pairs that differ raw and those still differing after normalisation.
 
