@@ -49,8 +49,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]
                     if size >= BLOCK_BYTES:
                         yield lang, pa.array(block, pa.string())
                         block, size = [], 0
+                        pa.default_memory_pool().release_unused()
             if block:
                 yield lang, pa.array(block, pa.string())
+                # A worker lives on after its task, and would keep what its largest block took.
+                pa.default_memory_pool().release_unused()
 
 
 def suffixes(texts: pa.Array, most_words: int) -> pa.Array:
@@ -132,6 +135,7 @@ def _subtree_phrases(most_words: int, least: int, frequent: Frequent):
     """A function from the suffixes of a subtree to its nodes with at least ``least`` leaves."""
 
     def run(subtree: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()  # what the subtree before took
         lang = subtree["lang"][0].as_py()
         found = pc.split_pattern(subtree["lines"].combine_chunks(), "\n").flatten()
         times = np.frombuffer(b"".join(subtree["times"].to_pylist()), np.int64)
