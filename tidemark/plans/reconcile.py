@@ -31,6 +31,7 @@ from tidemark.operators.diff import (
 from tidemark.operators.columns import sort_by_keys
 from tidemark.operators.history import difference_history
 from tidemark.operators.keys import key_candidates
+from tidemark.operators.likeness import pair_by_likeness
 from tidemark.operators.minimal_keys import minimal_keys
 from tidemark.operators.pairing import LEFT, RIGHT, side
 from tidemark.operators.ranges import diff_rows_in_ranges
@@ -276,6 +277,13 @@ def reissued_event_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.withColumn("is_unique", alone[0] & alone[1])
 
 
+def rekeyed_event_pairing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events on one side only, with their likeliest counterpart where id and other values changed together."""
+    prod, uat = event_sides(spark, tables_dir)
+    pairs = pair_by_likeness(prod, uat, "firm_roe_id", LANDING_TIME, EVENT_NORMALIZERS)
+    return pairs.withColumnsRenamed({"left_key": "prod_firm_roe_id", "right_key": "uat_firm_roe_id"})
+
+
 def order_lifecycle_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders whose events follow each other differently in production and UAT.
 
