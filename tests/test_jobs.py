@@ -294,8 +294,8 @@ def test_weekly_partition_create_is_idempotent_and_registers_empty_weeks(spark):
     )
     schema = spark.read.parquet(f"{scale_dir('sf0.001')}/prod_order_events.parquet").schema
     root = fresh_dir(spark, "test", "weekly_create")
-    first = ensure_weekly_partitions(spark, req, schema, root).collect()
-    again = ensure_weekly_partitions(spark, req, schema, root).collect()
+    first = ensure_weekly_partitions(req, schema, root).collect()
+    again = ensure_weekly_partitions(req, schema, root).collect()
     assert first == again == [("Odd Name-1", "Odd Name-1_2025_03_30", "2025-03-30 00:00:00", "2025-04-06 00:00:00")]
     table = spark.read.parquet(table_location(root, "Odd Name-1"))
     assert table.count() == 0

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.helpers import scale_dir
 from tidemark.functions.normalize import canonical_decimal, pad_sort_tokens
-from tidemark.io import fresh_dir, hadoop_fs, make_dirs
+from tidemark.io import fresh_dir, hadoop_fs
 from tidemark.operators.quality import duplicate_keys, require_unique_keys
-from tidemark.operators.weekly import add_week_partition, partition_location, write_week_to_tables
+from tidemark.operators.weekly import add_week_partition, empty_parquet, partition_location, write_week_to_tables
 from tidemark.plans import events, ingest, reconcile
 from tidemark.sources.archives import archive_entries
 from tidemark.sources.csv import read_csv_fixed, read_csv_ragged
@@ -52,11 +52,11 @@ def test_a_partition_without_its_file_is_completed(spark):
     import datetime as dt
 
     table, start = fresh_dir(spark, "test", "partitions"), dt.date(2025, 1, 5)
-    make_dirs(spark, partition_location(table, start))
-    schema = spark.range(1).schema
-    assert add_week_partition(spark, table, start, schema)
-    assert not add_week_partition(spark, table, start, schema)
     fs, path = hadoop_fs(spark, partition_location(table, start))
+    fs.mkdirs(path)
+    empty = empty_parquet(spark.range(1).schema)
+    assert add_week_partition(table, start, empty)
+    assert not add_week_partition(table, start, empty)
     assert len(fs.listStatus(path)) == 1 and spark.read.parquet(table).count() == 0
 
 

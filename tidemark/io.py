@@ -89,36 +89,3 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
-
-
-def has_files(spark: SparkSession, path: str) -> bool:
-    """Whether a folder holds a data file; names that start with '.' or '_' don't count."""
-    fs, jpath = hadoop_fs(spark, path)
-    if not fs.exists(jpath):
-        return False
-    return any(s.isFile() and s.getPath().getName()[0] not in "._" for s in fs.listStatus(jpath))
-
-
-def make_dirs(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents."""
-    fs, jpath = hadoop_fs(spark, path)
-    fs.mkdirs(jpath)
-
-
-def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
-    """Write a small file (such as a schema-only Parquet file) through Hadoop.
-
-    Written under a temporary name and renamed, so readers never see a
-    partial file.
-    """
-    fs, jpath = hadoop_fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(jpath.getParent(), f"_tmp-{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(data))
-    finally:
-        out.close()
-    if not fs.rename(tmp, jpath):
-        fs.delete(tmp, False)
-        raise OSError(f"could not create {path}")

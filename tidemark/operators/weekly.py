@@ -15,7 +15,7 @@ import re
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,8 +27,8 @@ from tidemark.functions.weeks import (
     partition_name,
     week_start,
 )
-from tidemark.io import has_files, make_dirs, write_bytes
 from tidemark.sinks import MAX_RECORDS_PER_FILE, rebalance_for_write, store_table
+from tidemark.sources.fs import filesystem_and_path, write_file_atomically
 
 WEEK_COLUMN = "week_start"
 # Spark's name for the partition of NULL.
@@ -104,19 +104,21 @@ def replace_week(rows: DataFrame, table_path: str, start) -> None:
     writer.parquet(partition_location(table_path, start))
 
 
-def add_week_partition(spark: SparkSession, table_path: str, start, schema: StructType) -> bool:
+def add_week_partition(table_path: str, start, empty: bytes) -> bool:
     """Register the partition of the week starting ``start``, even without rows.
 
     A partition is its ``week_start=`` folder; a missing one is created with
-    a schema-only Parquet file so readers see the week with zero rows.  A
-    folder without files is a creation that was cut short, and is completed.
-    Returns True when the partition was created.
+    ``empty``, a Parquet file without rows, so readers see the week.  A folder
+    without files is a creation that was cut short, and is completed.  Returns
+    True when the partition was created.  Runs on any machine of the cluster.
     """
-    location = partition_location(table_path, start)
-    if has_files(spark, location):
+    from pyarrow import fs
+
+    filesystem, folder = filesystem_and_path(partition_location(table_path, start))
+    present = filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+    if any(f.is_file and f.base_name[0] not in "._" for f in present):
         return False
-    make_dirs(spark, location)
-    write_bytes(spark, f"{location}/part-00000-empty.parquet", empty_parquet(schema))
+    write_file_atomically(filesystem, f"{folder}/part-00000-empty.parquet", [empty])
     return True
 
 
@@ -133,7 +135,6 @@ def empty_parquet(schema: StructType) -> bytes:
 
 
 def ensure_weekly_partitions(
-    spark: SparkSession,
     requests: DataFrame,
     schema: StructType,
     location_root: str,
@@ -141,14 +142,21 @@ def ensure_weekly_partitions(
     """Make sure last week's partition exists for every requested table.
 
     Requests without a date are left out; retries collapse to one row per
-    (table, week).  Creating partitions is metadata work done from the
-    driver, one small write per distinct (table, week) that is missing: a
-    count bounded by tables times weeks, not by data.  Errors are raised,
-    never swallowed; a rerun changes nothing.
+    (table, week).  Executors create what is missing, many partitions at a
+    time.  Errors are raised, never swallowed; a rerun changes nothing.
     """
+    empty = empty_parquet(schema)
+
+    def create(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            rows = zip(*[batch.column(c).to_pylist() for c in ("table_name", "start")])
+            made = [add_week_partition(table_location(location_root, table), start, empty) for table, start in rows]
+            yield pa.RecordBatch.from_pydict({"created": pa.array(made, pa.bool_())})
+
     plan = week_ranges(requests.filter(F.col("as_of").isNotNull())).dropDuplicates(["table_name", "start"])
-    for row in plan.select("table_name", "start").toLocalIterator():
-        add_week_partition(spark, table_location(location_root, row["table_name"]), row["start"], schema)
+    plan.select("table_name", "start").mapInArrow(create, "created boolean").write.format("noop").mode("overwrite").save()
     return plan.select("table_name", "partition_name", "start_ts", "end_ts")
 
 

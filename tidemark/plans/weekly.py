@@ -50,7 +50,7 @@ def weekly_partition_create(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     req = read_table(spark, tables_dir, REQUESTS)
     schema = read_table(spark, tables_dir, PROD).schema
-    return ensure_weekly_partitions(spark, req, schema, output_dir(spark, tables_dir, "weekly_tables"))
+    return ensure_weekly_partitions(req, schema, output_dir(spark, tables_dir, "weekly_tables"))
 
 
 def weekly_event_write(spark: SparkSession, tables_dir: str) -> DataFrame:
