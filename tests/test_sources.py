@@ -1,7 +1,7 @@
 """CSV sources on small files the tests write, including odd rows."""
 
 import pytest
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tidemark.operators.diff import diff_cells
 from tidemark.sources.csv import read_csv_fixed, read_csv_if_exists, read_csv_ragged
@@ -18,8 +18,13 @@ def test_fixed_and_ragged(spark, tmp_path):
 
 
 def test_if_exists(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
-    assert [tuple(r) for r in read_csv_if_exists(spark, str(tmp_path / "a.csv")).collect()] == [("1", "2")]
+    (tmp_path / "a.csv").write_text('x,"y,z"\r\n1,2\n\n"a\rb"\n')
+    found = read_csv_if_exists(spark, str(tmp_path / "a.csv"))
+    assert found.columns == ["x", "y,z"] and {tuple(r) for r in found.collect()} == {("1", "2"), ("a\rb", None)}
+    numbers = StructType([StructField("n", IntegerType())])
+    (tmp_path / "n.csv").write_text("any name\n7\n")
+    assert [r.n for r in read_csv_if_exists(spark, str(tmp_path / "n.csv"), numbers).collect()] == [7]
+    assert read_csv_if_exists(spark, str(tmp_path), path_glob="*.txt").count() == 0
     assert read_csv_if_exists(spark, str(tmp_path / "missing.csv")).count() == 0
     (tmp_path / "empty").mkdir()
     schema = StructType([StructField("x", StringType())])

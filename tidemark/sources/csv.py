@@ -137,22 +137,31 @@ def read_csv_report(spark: SparkSession, path: str, path_glob: str | None = None
     return parse_lines(records, positional_schema(len(names)), sep=sep, multiLine="true", lineSep="\n", nullValue=NO_TEXT).toDF(*names)
 
 
-def read_csv_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """A headed CSV, or an empty table when the path is missing or empty.
+def read_csv_if_exists(
+    spark: SparkSession, path: str, schema: StructType | None = None, path_glob: str | None = None, sep: str = ","
+) -> DataFrame:
+    """Headed CSV that may not have been delivered, or an empty table.
 
-    Only a missing path and an empty folder count as absent; any other error
-    is raised.  With a ``schema`` the empty table keeps it.
+    Lines are read as by ``read_csv_fixed``.  Columns are those of ``schema``,
+    by position, or else text named by the header, which all files share.  A
+    missing path and a folder without lines count as not delivered, and the
+    empty table keeps the schema; any other error is raised.
     """
-    reader = spark.read.options(**RFC4180_OPTIONS).option("header", True)
-    if schema is not None:
-        reader = reader.schema(schema)
+    lines = spark.read.option("lineSep", "\n")
+    if path_glob:
+        lines = lines.option("pathGlobFilter", path_glob)
     try:
-        return reader.csv(path)
+        first = lines.text(path).first()
     except AnalysisException as err:
-        condition = err.getCondition() or ""
-        if condition.startswith("PATH_NOT_FOUND") or condition.startswith("UNABLE_TO_INFER_SCHEMA"):
-            return spark.createDataFrame([], schema or StructType([]))
-        raise
+        if not (err.getCondition() or "").startswith("PATH_NOT_FOUND"):
+            raise
+        first = None
+    if first is None:
+        return spark.createDataFrame([], schema or StructType([]))
+    if schema is not None:
+        return _read_lines(spark, path, schema, True, sep, path_glob)
+    names = next(csv.reader([first["value"].removesuffix("\r")], delimiter=sep), [])
+    return _read_lines(spark, path, positional_schema(max(len(names), 1)), True, sep, path_glob).toDF(*(names or ["col1"]))
 
 
 # One RFC 4180 field: quoted (with '""' escapes) or unquoted without quotes or commas.
