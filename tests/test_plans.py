@@ -72,3 +72,17 @@ def test_checked_unique_keys_use_one_full_outer_join(spark):
     text = plan_text(report)
     assert joins(text) == 1 and "FullOuter" in text
     assert sorted(tuple(r) for r in report.collect()) == [(1, "v", "a", None), (2, "v", "b", "c"), (3, "v", None, "d")]
+
+
+@pytest.mark.parametrize("report", [reconcile.order_event_diff_messages, reconcile.mismatch_rate_by_reporter, reconcile.diff_code_summary_by_event_type])
+def test_reports_shuffle_each_side_once(spark, report):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        df = report(spark, scale_dir("sf0.01"))
+        df.collect()
+        final = plan_text(df).split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set(setting, before)
+    assert final.count("ReusedExchange") == 2

@@ -34,6 +34,7 @@ from tidemark.operators.pairing import (
     require_columns,
     side,
     value_columns,
+    whole_rows,
 )
 from tidemark.operators.quality import require_unique_keys
 
@@ -333,10 +334,7 @@ def diff_messages(
         (differs_loose(side(LEFT, c), side(RIGHT, c)), message(c, side(LEFT, c), side(RIGHT, c)))
         for c in columns
     ]
-    return (
-        pairs.select(*_key_values(keys), present_values(msgs).alias("differences"))
-        .filter(F.size("differences") > 0)
-    )
+    return whole_rows(pairs.select(*_key_values(keys), present_values(msgs).alias("differences"))).filter(F.size("differences") > 0)
 
 
 def diff_column_message(left: DataFrame, right: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

@@ -124,6 +124,16 @@ def _pair_null_safe(lp: DataFrame, rp: DataFrame, keys: list[str], keys_unique:
     )
 
 
+def whole_rows(df: DataFrame) -> DataFrame:
+    """The same rows, with all columns kept up to here and filters kept after here.
+
+    A report that needs few columns of its pairs, or filters them, would have
+    matched and unmatched rows prepared differently and so shuffle each side
+    twice.  Spark neither prunes nor filters below a generator.
+    """
+    return df.select(F.stack(F.lit(1), *map(qcol, df.columns)).alias(*df.columns))
+
+
 def side(struct_name: str, field: str) -> Column:
     """A field of one side's struct; NULL when that side is absent."""
     return F.col(struct_name).getField(field)

@@ -33,7 +33,7 @@ from tidemark.operators.history import difference_history
 from tidemark.operators.keys import key_candidates
 from tidemark.operators.likeness import pair_by_likeness
 from tidemark.operators.minimal_keys import minimal_keys
-from tidemark.operators.pairing import LEFT, RIGHT, side
+from tidemark.operators.pairing import LEFT, RIGHT, side, whole_rows
 from tidemark.operators.ranges import diff_rows_in_ranges
 from tidemark.operators.surplus import diff_one_to_one
 from tidemark.operators.weekly import replace_week
@@ -141,7 +141,7 @@ def all_event_types_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 def diff_code_summary_by_event_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per (event type, diff code) of the all-types report."""
     prod, uat = event_sides(spark, tables_dir)
-    return diff_all_event_types(prod, uat).groupBy("event_type", "diff").agg(F.count(F.lit(1)).alias("rows"))
+    return whole_rows(diff_all_event_types(prod, uat)).groupBy("event_type", "diff").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def normalized_event_cell_diff(prod: DataFrame, uat: DataFrame) -> DataFrame:
@@ -217,7 +217,7 @@ def mismatch_rate_by_reporter(spark: SparkSession, tables_dir: str) -> DataFrame
         return F.sum(F.when(flag, 1).otherwise(0)).cast("bigint")
 
     return (
-        pairs.select(group.alias("cat_reporter_imid"), paired.alias("p"), changed.alias("c"), has_l.alias("hl"), has_r.alias("hr"))
+        whole_rows(pairs).select(group.alias("cat_reporter_imid"), paired.alias("p"), changed.alias("c"), has_l.alias("hl"), has_r.alias("hr"))
         .groupBy("cat_reporter_imid")
         .agg(
             tally(F.col("p")).alias("pairs"),
