@@ -3,7 +3,8 @@
 ``comparison_cells`` holds one field of one order per row: order_id,
 column_name, production, uat and an optional analyst verdict.  These jobs
 flag differences and add normalised copies of both sides so that formatting
-alone is not mistaken for change.  All are single projections: no shuffle.
+alone is not mistaken for change.  Those are single projections without a
+shuffle.  Others score the rules and learn from the verdicts.
 """
 
 from __future__ import annotations
@@ -140,6 +141,44 @@ def handling_time_equality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Every normalisation rule, under the name of the job that applies it.
+RULES: dict[str, Callable[[Column], Column]] = {
+    "legdetails_equality_check": strip_zero_fraction,
+    "legdetails_six_zeros_check": strip_six_zeros,
+    "legdetails_canonical_decimal_check": canonical_decimal,
+    "legdetails_token_zeros_check": strip_token_zeros,
+    "legdetails_sorted_tokens": pad_sort_tokens,
+    "text_normalized_equality": normalize_text,
+    "ascii_equality": to_ascii,
+    "handling_time_equality": trim_fraction_zeros,
+    "event_timestamp_nanos": pad_fraction,
+}
+
+
+def formatting_rule_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per column and rule, the differences that the rule removes and what analysts called them.
+
+    A good rule for a column removes many differences labelled 'format' and
+    none labelled 'real'.  All rules are counted in one pass, combined before
+    the shuffle.
+    """
+    differing = cells(spark, tables_dir).filter(F.col("production") != F.col("uat"))
+    equal = {name: (rule(F.col("production")) == rule(F.col("uat"))).alias(name) for name, rule in RULES.items()}
+    flags = differing.select("column_name", "reviewer_label", *equal.values())
+    label = F.col("reviewer_label")
+    scores = [
+        F.struct(
+            F.lit(name).alias("rule"),
+            F.count(F.lit(1)).alias("differing"),
+            F.count_if(F.col(name)).alias("made_equal"),
+            F.count_if(F.col(name) & (label == "format")).alias("format_made_equal"),
+            F.count_if(F.col(name) & (label == "real")).alias("real_made_equal"),
+        )
+        for name in RULES
+    ]
+    return flags.groupBy("column_name").agg(F.array(*scores).alias("scores")).select("column_name", F.inline("scores"))
+
+
 def mismatch_triage_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on analyst verdicts, store the model, and score every differing pair.
 
