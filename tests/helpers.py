@@ -5,8 +5,11 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import decimal
+import json
 import math
 import os
+import subprocess
+import sys
 from pathlib import Path
 
 import duckdb
@@ -64,3 +67,34 @@ def assert_same_rows(spark_rows, expected_rows, limit: int = 10) -> None:
             f"rows differ: got {sum(got.values())}, want {sum(want.values())}\n"
             f"unexpected: {extra}\nmissing: {missing}"
         )
+
+
+def moved_bytes(job, folder: Path) -> int:
+    """Bytes that ``job``, a top-level function of a session, shuffles and spills, by the event log of its own process."""
+    logs = folder / "events"
+    logs.mkdir()
+    settings = {
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(folder / "kept"),
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.dir": logs.as_uri(),
+    }
+    code = (
+        "from pyspark.sql import SparkSession\n"
+        f"from {job.__module__} import {job.__name__} as job\n"
+        f"spark = SparkSession.builder.master('local[4]').config(map={settings}).getOrCreate()\n"
+        "job(spark)\n"
+        "spark.stop()\n"
+    )
+    env = {k: v for k, v in os.environ.items() if not k.startswith(("PYSPARK_GATEWAY", "SPARK_"))}
+    subprocess.run([sys.executable, "-c", code], check=True, cwd=Path(__file__).parents[1], env=env)
+    moved = 0
+    for line in next(logs.iterdir()).open():
+        if '"SparkListenerTaskEnd"' in line:
+            found = json.loads(line).get("Task Metrics") or {}
+            moved += found["Shuffle Write Metrics"]["Shuffle Bytes Written"] + found["Disk Bytes Spilled"]
+    return moved

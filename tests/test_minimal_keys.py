@@ -3,8 +3,9 @@
 from itertools import combinations
 
 import duckdb
+from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, scale_dir
+from tests.helpers import assert_same_rows, moved_bytes, scale_dir
 from tidemark.operators.minimal_keys import minimal_keys
 from tidemark.plans import reconcile
 
@@ -47,3 +48,18 @@ def test_keys_of_made_up_types(spark):
     assert_same_rows(minimal_keys(*frames, "kind").collect(), want)
     assert_same_rows(minimal_keys(*frames[::-1], "kind").collect(), want)
     assert minimal_keys(frames[0].limit(0), frames[1].limit(0), "kind").isEmpty()
+
+
+ROWS = 40_000
+
+
+def search_a_long_table(spark):
+    values = [F.sha1(F.concat_ws("-", F.lit(c), (F.col("id") / n).cast("long"))).alias(c) for c, n in (("a", 1), ("b", 2), ("c", 3), ("d", 500))]
+    # Rows with equal values of b or c are neighbours, which e tells apart.
+    rows = spark.range(ROWS).select(F.lit("x").alias("kind"), *values, (F.col("id") % 6).cast("string").alias("e"))
+    found = minimal_keys(rows, rows, "kind").collect()
+    assert {tuple(r) for r in found} == {("x", "a", ROWS), ("x", "b,e", ROWS), ("x", "c,e", ROWS)}
+
+
+def test_a_long_table_is_not_shuffled_whole_for_each_set(tmp_path):
+    assert moved_bytes(search_a_long_table, tmp_path) < 2 * ROWS * 300

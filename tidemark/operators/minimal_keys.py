@@ -4,6 +4,10 @@ Testing all sets of columns would take a pass for each.  Instead the sets that
 may still be keys are tested, a few at a time, and one that fails is answered
 with pairs of rows that it can't tell apart.  All columns in which such a pair
 agrees rule out every set within them, so few rounds are needed.
+
+Most sets fail on a small part of the rows already.  What is left after that is
+tested on all rows, so the whole tables are shuffled, as hashes, only about
+once for each key that is found.
 """
 
 from __future__ import annotations
@@ -19,7 +23,12 @@ from tidemark.operators.pairing import qcol, require_columns, value_columns
 # Sets of columns tested for a type in one round; each costs a row per row of the type.
 TESTED_AT_ONCE = 16
 MOST_COLUMNS = 62
-NULL_DIGEST = bytes(16)
+# One value in so many, of each column, brings all its rows into the part that is searched first.
+FIRST_PART = 512
+# Pairs of rows looked at for each set that fails.
+PAIRS_PER_SET = 256
+# Stands for NULL among the hashes of values.
+NULL_HASH = 0
 
 
 def _still_possible(sets: set[int], agree: int, width: int) -> set[int]:
@@ -45,15 +54,45 @@ def _largest(agreements: Iterable[int]) -> list[int]:
     return found
 
 
+def _holds(i: int) -> Column:
+    return F.col("columns").bitwiseAND(F.lit(1 << i).cast("long")) != 0
+
+
 def _of_type(rows: DataFrame, sets: list[tuple[str, int]], width: int) -> DataFrame:
-    """Each row once for each set of columns of its type, with a digest ``part`` of its values there."""
-    table = rows.sparkSession.createDataFrame(sets, "type string, columns long")
-    value = F.concat(*[F.when(_holds(i), F.col("row")[i]).otherwise(F.lit(b"")) for i in range(width)])
-    return rows.join(table, "type").withColumn("part", F.unhex(F.md5(value)))
+    """Each row once for each set of columns of its type, with two hashes of its values there; ``set`` numbers the sets."""
+    table = rows.sparkSession.createDataFrame([(*s, n) for n, s in enumerate(sets)], "type string, columns long, set int")
+    parts = [F.xxhash64(*[F.when(_holds(i), F.col(row)[i]) for i in range(width)]).alias(part) for row, part in (("row", "part"), ("again", "part_again"))]
+    return rows.join(F.broadcast(table), "type").select("*", *parts)
+
+
+def _agreements(rows: DataFrame, sets: list[tuple[str, int]], width: int) -> dict[str, set[int]]:
+    """For the sets that don't tell all rows apart, in which columns some pairs of such rows agree."""
+    groups = _of_type(rows, sets, width).groupBy("set", "side", "part", "part_again")
+    # Exact copies have one hash; of other rows with equal values in a set, the least and the greatest hash differ.
+    failed = groups.agg(F.min("whole").alias("least"), F.max("whole").alias("most")).filter("least != most")
+    some = failed.groupBy("set", F.pmod("part", F.lit(PAIRS_PER_SET))).agg(F.min(F.struct("side", "least", "most")).alias("pair"))
+    pairs = [(n, sets[r["set"]][0], r["side"], whole) for n, r in enumerate(some.select("set", "pair.*").collect()) for whole in (r["least"], r["most"])]
+    found: dict[str, set[int]] = {}
+    if pairs:
+        ends = rows.sparkSession.createDataFrame(pairs, "pair int, type string, side int, whole long")
+        same = [F.when(F.min(F.col("row")[i]) == F.max(F.col("row")[i]), 1 << i).otherwise(0).cast("long") for i in range(width)]
+        both = rows.join(F.broadcast(ends), ["type", "side", "whole"]).groupBy("pair", "type").agg(sum(same, F.lit(0).cast("long")).alias("agree"))
+        for r in both.select("type", "agree").distinct().collect():
+            found.setdefault(r["type"], set()).add(r["agree"])
+    return found
 
 
-def _holds(i: int) -> Column:
-    return F.col("columns").bitwiseAND(F.lit(1 << i).cast("long")) != 0
+def _search(rows: DataFrame, possible: dict[str, set[int]], width: int) -> dict[str, set[int]]:
+    """The smallest sets of each type that tell ``rows`` apart, when all of them contain one of ``possible``."""
+    possible, tested = dict(possible), {t: set() for t in possible}
+    while open_sets := [(t, s) for t, sets in possible.items() for s in sorted(sets - tested[t], key=int.bit_count)[:TESTED_AT_ONCE]]:
+        found = _agreements(rows, open_sets, width)
+        for t, s in open_sets:
+            tested[t].add(s)
+        for t, agreements in found.items():
+            for mask in _largest(agreements):
+                possible[t] = _still_possible(possible[t], mask, width)
+    return possible
 
 
 def minimal_keys(left: DataFrame, right: DataFrame, type_col: str, exclude: Sequence[str] = ()) -> DataFrame:
@@ -72,40 +111,29 @@ def minimal_keys(left: DataFrame, right: DataFrame, type_col: str, exclude: Sequ
         raise ValueError(f"between 1 and {MOST_COLUMNS} columns can be searched, not {len(columns)}")
     spark = left.sparkSession
     checkpoint_root(spark)
+    width = len(columns)
 
     def rows_of(df: DataFrame, side: int) -> DataFrame:
-        # Digests have one width, however long the values are.
-        values = [F.coalesce(F.unhex(F.md5(qcol(c).cast("string").cast("binary"))), F.lit(NULL_DIGEST)) for c in columns]
-        rows = df.filter(qcol(type_col).isNotNull()).select(qcol(type_col).cast("string").alias("type"), F.array(*values).alias("row"))
-        return rows.distinct().withColumn("side", F.lit(side))
+        texts = [qcol(c).cast("string") for c in columns]
+        # Two hashes of each value, so that no two values of a large table share both.
+        hashes = [F.array(*[F.when(t.isNotNull(), F.xxhash64(*seed, t)).otherwise(NULL_HASH) for t in texts]) for seed in ((), (F.lit(1),))]
+        rows = df.filter(qcol(type_col).isNotNull()).select(qcol(type_col).cast("string").alias("type"), hashes[0].alias("row"), hashes[1].alias("again"))
+        return rows.withColumns({"side": F.lit(side), "whole": F.xxhash64("row")})
 
-    rows = rows_of(left, 0).unionByName(rows_of(right, 1)).checkpoint()
+    rows = rows_of(left, 0).unionByName(rows_of(right, 1))
     possible = {r["type"]: {0} for r in rows.select("type").distinct().collect()}
-    tested: dict[str, set[int]] = {t: set() for t in possible}
-    agree = sum((F.when(F.col("least")[i] == F.col("most")[i], 1 << i).otherwise(0).cast("long") for i in range(len(columns))), F.lit(0).cast("long"))
-    while True:
-        open_sets = [(t, s) for t, sets in possible.items() for s in sorted(sets - tested[t], key=int.bit_count)[:TESTED_AT_ONCE]]
-        if not open_sets:
-            break
-        # Of all rows with equal values in a set, the least and the greatest differ unless there is just one.
-        groups = _of_type(rows, open_sets, len(columns)).groupBy("type", "side", "columns", "part")
-        pairs = groups.agg(F.min("row").alias("least"), F.max("row").alias("most")).filter("least != most")
-        found: dict[str, list[int]] = {}
-        for r in pairs.select("type", agree.alias("agree")).distinct().collect():
-            found.setdefault(r["type"], []).append(r["agree"])
-        for t, s in open_sets:
-            tested[t].add(s)
-        for t, agreements in found.items():
-            for mask in _largest(agreements):
-                possible[t] = _still_possible(possible[t], mask, len(columns))
-
-    keys = [(t, s, ",".join(c for i, c in enumerate(columns) if s >> i & 1)) for t, sets in possible.items() for s in sets]
-    named = spark.createDataFrame(keys, "type string, columns long, key_columns string")
-    whole = ~F.lit(False)
-    for i in range(len(columns)):
-        whole &= ~_holds(i) | (F.col("row")[i] != F.lit(NULL_DIGEST))
-    values = _of_type(rows, [k[:2] for k in keys if k[1]], len(columns)).filter(whole)
-    both = values.groupBy("type", "columns", "part").agg(F.min("side").alias("a"), F.max("side").alias("b")).filter("a != b")
-    common = both.groupBy("type", "columns").agg(F.count(F.lit(1)).alias("common_keys"))
-    result = named.join(common, ["type", "columns"], "left")
+    chosen = F.exists("row", lambda value: (value != NULL_HASH) & (F.pmod(value, F.lit(FIRST_PART)) == 0))
+    possible = _search(rows.filter(chosen).checkpoint(), possible, width)
+    possible = _search(rows, possible, width)
+
+    keys = [(t, s) for t, sets in possible.items() for s in sets]
+    names = [(n, t, ",".join(c for i, c in enumerate(columns) if s >> i & 1)) for n, (t, s) in enumerate(keys)]
+    named = spark.createDataFrame(names, "set int, type string, key_columns string")
+    whole = F.col("columns") != 0
+    for i in range(width):
+        whole &= ~_holds(i) | (F.col("row")[i] != NULL_HASH)
+    values = _of_type(rows, keys, width).filter(whole)
+    both = values.groupBy("set", "part", "part_again").agg(F.min("side").alias("a"), F.max("side").alias("b")).filter("a != b")
+    common = both.groupBy("set").agg(F.count(F.lit(1)).alias("common_keys"))
+    result = named.join(common, "set", "left")
     return result.select(F.col("type").alias(type_col), "key_columns", F.coalesce("common_keys", F.lit(0).cast("long")).alias("common_keys"))
