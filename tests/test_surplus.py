@@ -6,8 +6,9 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, scale_dir
+from tests.helpers import assert_same_rows, moved_bytes, scale_dir
 from tests.test_history import NORMALIZERS
+from tidemark.operators import surplus
 from tidemark.operators.numbering import numbered
 from tidemark.operators.surplus import diff_one_to_one
 from tidemark.plans import reconcile
@@ -71,6 +72,33 @@ def test_one_key_with_many_rows(spark):
     assert diff_one_to_one(rows(50), rows(50), ["id"], "at").isEmpty()
 
 
+def test_frequent_keys_are_reported_like_others(spark, monkeypatch):
+    def rows(count, step):
+        columns = [F.when(F.col("id") % 5 > 0, F.col("id") % 5 % 3).alias("id"), (F.col("id") % 7).alias("at"), (F.col("id") % step).cast("string").alias("v")]
+        return spark.range(count).select(*columns)
+
+    sides = rows(300, 11), rows(200, 13)
+    want = diff_one_to_one(*sides, ["id"], "at").collect()
+    for most in (0, 100):
+        monkeypatch.setattr(surplus, "ROWS_PER_KEY", most)
+        assert_same_rows(diff_one_to_one(*sides, ["id"], "at").collect(), want)
+
+
+ROWS = 40_000
+
+
+def compare_long_tables(spark):
+    def rows(step):
+        values = [F.sha2(F.concat_ws("-", F.lit(c), "id", F.when(F.col("id") % step == 0, step)), 256).alias(c) for c in "abc"]
+        return spark.range(ROWS).select((F.col("id") / 2).cast("long").alias("key"), F.col("id").alias("at"), *values)
+
+    assert diff_one_to_one(rows(2), rows(3), ["key"], "at").count() > ROWS / 2
+
+
+def test_rows_are_shuffled_once(tmp_path):
+    assert moved_bytes(compare_long_tables, tmp_path) < 2 * ROWS * 300
+
+
 def test_numbers_of_a_group_that_fills_many_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     df = spark.range(10_000).select(F.when(F.col("id") % 3 > 0, F.lit("big")).alias("g"), F.hash("id").alias("v"), "id")
