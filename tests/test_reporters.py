@@ -4,13 +4,40 @@ import collections
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, scale_dir
+from tests.helpers import assert_same_rows, moved_bytes, scale_dir
 from tidemark.io import table_path
+from tidemark.operators import keys
 from tidemark.operators.keys import key_candidates
 from tidemark.plans import reconcile, streams
 
 
+ROWS = 40_000
+
+
+def measure_keys_of_a_long_table(spark):
+    values = [F.sha2(F.concat_ws("-", F.lit(c), "id"), 256).alias(c) for c in "abcdef"]
+    rows = spark.range(ROWS).select(F.lit("x").alias("kind"), *values)
+    found = key_candidates(rows, rows, "kind").collect()
+    assert len(found) == 21 and {tuple(r[2:]) for r in found} == {(ROWS,) * 5}
+
+
+def test_values_are_not_shuffled_for_each_candidate_key(tmp_path):
+    assert moved_bytes(measure_keys_of_a_long_table, tmp_path) < 2 * ROWS * 800
+
+
+def test_frequent_values_count_like_others(spark, monkeypatch):
+    n = F.col("id")
+    columns = [(n % 2).alias("kind"), (n % 3).alias("a"), F.when(n % 7 > 0, n % 50).alias("b"), n.alias("c"), F.when(n % 4 > 0, n % 5).alias("d")]
+    sides = spark.range(600).select(*columns), spark.range(300, 700).select(*columns)
+    want = key_candidates(*sides, "kind").collect()
+    monkeypatch.setattr(keys, "FREQUENT_SHARE", 1)
+    for most in (0, 5, 150):
+        monkeypatch.setattr(keys, "ROWS_PER_VALUE", most)
+        assert_same_rows(key_candidates(*sides, "kind").collect(), want)
+
+
 def test_key_candidates_count_like_brute_force(spark):
     schema = "kind string, a string, b string, c int, landed int"
     left = [("x", "1", "p", 1, 0), ("x", "1", "p", 1, 9), ("x", "1", "q", None, 0), ("y", "2", None, 3, 0), (None, "1", "p", 1, 0)]
