@@ -107,6 +107,40 @@ def test_segmentation_sums_equal_enumeration():
     assert language_id._word_scores(["ab"], model)[0, 0] == pytest.approx(math.log(total))
 
 
+def test_pieces_of_many_words_are_those_of_each_word():
+    rng = random.Random(3)
+    ids = {p: i for i, p in enumerate(["▁", "▁a", "a", "ab", "abba", "ba", "bbab", "é", "日本語"], 1)}
+    words = ["▁" + "".join(rng.choices("abcé日本語", k=rng.randrange(12))) for _ in range(300)] + ["▁日本", "▁日本語", "▁abb", "▁"]
+    expected = [
+        (start, n, end, ids.get(word[start:end], 0))
+        for start in range(13)
+        for n, word in enumerate(words)
+        for end in range(start + 1, len(word) + 1)
+        if end == start + 1 or word[start:end] in ids
+    ]
+    word, start, end, piece = language_id._edges(words, {"ids": ids})
+    assert sorted(zip(start, word, end, piece)) == expected and sorted(start) == list(start)
+
+
+def test_expected_counts_equal_enumeration():
+    ids, chances = {"▁": 1, "a": 2, "b": 3, "ab": 4, "▁a": 5}, np.array([[0.01, 0.1, 0.2, 0.3, 0.15, 0.25], [0.1, 0.3, 0.1, 0.2, 0.1, 0.2]]).T
+    ways = {"ab": [(1, 2, 3), (1, 4), (5, 3)], "c": [(1, 0)]}
+    expected = np.zeros((6, 2))
+    for word, language, times in (("ab", 0, 3), ("ab", 1, 5), ("c", 1, 2)):
+        weights = [chances[list(way), language].prod() for way in ways[word]]
+        for way, weight in zip(ways[word], weights):
+            expected[list(way), language] += times * weight / sum(weights)
+    found = language_id._expected_counts(["ab", "ab", "c"], np.array([0, 1, 1]), np.array([3, 5, 2]), {"ids": ids, "chances": chances})
+    assert found == pytest.approx(expected)
+
+
+def test_long_runs_of_unknown_letters_do_not_stop_the_learning(spark):
+    docs = spark.createDataFrame([(1, "der und die", "de"), (2, "the and of", "en"), (3, "\ua680" * 250, "en")], "doc_id long, text string, lang string")
+    model = language_id.learn(docs)
+    assert np.isfinite(model["chances"]).all() and (model["chances"] > 0).all()
+    assert [r["lang_pred"] for r in language_id.identify(docs.filter("doc_id < 3"), model).orderBy("doc_id").collect()] == ["de", "en"]
+
+
 def test_the_longest_url_rule_decides(spark):
     rules = [("com/", "allow"), ("a.com/x/", "block"), ("b.*.org/", "block"), ("net/ads*id", "block"), ("*/track", "block")]
     urls = {

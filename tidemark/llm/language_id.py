op8_document_languages: find the pieces of many words at once

Symptom: identifying languages took 770 CPU seconds per GB on 0.51 GB of documents, 735 of them in Python (1029 on 0.10 GB).
Evidence: a profile of the Python workers spent four fifths of the time on new words, most of it cutting out and looking up every substring of each word one by one; learning the piece probabilities did the same.
Fix: the beginnings of all pieces form a sorted tree, and all positions of many words follow it together, one letter at a time; scores and expected counts then come from the same arrays. Learning also no longer stops with a division by zero at long runs of letters that are no pieces.
Effect: at 0.6 GB of input CPU 848 -> 399 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 56 -> 22 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 6716 -> 3080 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 18.14 -> 18.14 GB, longest task 153 -> 68 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 232 -> 226 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
@@ -24,8 +25,12 @@ ROUNDS = 3
 UNSEEN = 0.01
 # Words that a Python worker remembers the scores of (about 100 MB); then it starts anew.
 REMEMBERED_WORDS = 400_000
+# Words beyond any real one are learnt from in parts of so many letters.
+LONGEST = 100
 # Characters of words that are scored together.
 TOGETHER = 100_000
+# Numbers that a character can have.
+LETTERS = sys.maxunicode + 1
 
 
 def _letters(text: str) -> list[str]:
@@ -37,35 +42,65 @@ def _letters(text: str) -> list[str]:
     return [part for w in words for part in "".join([c if c.isalpha() else " " for c in w]).split()]
 
 
-def _edges(word: str, ids: dict, starts: set) -> list[tuple[int, int, int]]:
-    """Every piece inside a marked word: where it starts and ends, and its number.
+def _tree(ids: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The beginnings of all pieces as a tree: the step that leads to each, in rising order, and its number as a piece (0 if it is none).
 
-    A character that is no piece has the number 0, so each word has a
-    segmentation.  ``starts`` holds what longer pieces begin with.
+    A step is the place of the beginning without its last letter, and that letter.
     """
-    found, length = [], len(word)
-    for start in range(length):
-        end = start + 1
-        found.append((start, end, ids.get(word[start], 0)))
-        while end < length and word[start:end] in starts:
-            end += 1
-            piece = ids.get(word[start:end])
-            if piece:
-                found.append((start, end, piece))
-    return found
-
-
-def _expected_counts(word: str, chances: np.ndarray, model: dict) -> Iterator[tuple[int, float]]:
-    """How often each piece occurs in a word, averaged over its segmentations."""
-    edges = _edges(word, model["ids"], model["starts"])
-    length = len(word)
-    before, after = [1.0] + [0.0] * length, [0.0] * length + [1.0]
-    for start, end, piece in edges:
-        before[end] += before[start] * chances[piece]
-    for start, end, piece in sorted(edges, reverse=True):
-        after[start] += after[end] * chances[piece]
-    for start, end, piece in edges:
-        yield piece, before[start] * chances[piece] * after[end] / before[length]
+    beginnings = ["", *sorted({p[:i] for p in ids for i in range(1, len(p) + 1)}, key=lambda b: (len(b), b))]
+    places = {b: i for i, b in enumerate(beginnings)}
+    steps = [-1] + [places[b[:-1]] * LETTERS + ord(b[-1]) for b in beginnings[1:]]
+    return np.array(steps), np.array([ids.get(b, 0) for b in beginnings])
+
+
+def _edges(words: list[str], model: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every piece inside marked words: the word's place in the list, where the piece starts and ends in it, and its number.
+
+    They are in order of their starts.  A character that is no piece has the
+    number 0, so each word has a segmentation.  The pieces from all places of
+    all words are followed through the tree together, one letter at a time.
+    """
+    steps, numbers = model.get("tree") or _tree(model["ids"])
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    letters = np.fromiter(map(ord, chain.from_iterable(words)), np.int64, lengths.sum())
+    word, stops = np.repeat(np.arange(len(words)), lengths), np.repeat(lengths.cumsum(), lengths)
+    at, place, found, length = np.arange(len(letters)), np.zeros(len(letters), np.int64), [], 0
+    while len(at):
+        step = place * LETTERS + letters[at + length]
+        place = np.minimum(np.searchsorted(steps, step), len(steps) - 1)
+        place[steps[place] != step] = 0
+        length += 1
+        pieces = np.flatnonzero(numbers[place]) if length > 1 else slice(None)
+        found.append((at[pieces], at[pieces] + length, numbers[place[pieces]]))
+        longer = (place > 0) & (at + length < stops[at])
+        at, place = at[longer], place[longer]
+    start, end, piece = map(np.concatenate, zip(*found))
+    word, begins = word[start], (lengths.cumsum() - lengths)[word[start]]
+    order = np.argsort(start - begins, kind="stable")
+    return word[order], (start - begins)[order], (end - begins)[order], piece[order]
+
+
+def _by_start(start: np.ndarray) -> list[tuple[int, slice]]:
+    """Each start of the pieces from ``_edges``, and where its pieces are."""
+    bounds = np.searchsorted(start, np.arange(start[-1] + 2))
+    return [(position, slice(*span)) for position, span in enumerate(zip(bounds, bounds[1:]))]
+
+
+def _expected_counts(words: list[str], languages: np.ndarray, times: np.ndarray, model: dict) -> np.ndarray:
+    """How often each piece occurs in each language, averaged over the segmentations of its words."""
+    word, start, end, piece = _edges([SPACE_MARK + w for w in words], model)
+    ends, spans = np.array([len(w) + 1 for w in words]), _by_start(start)
+    chances = model["chances"][piece, languages[word]]
+    before, after = np.zeros((2, len(words), ends.max() + 1))
+    before[:, 0] = after[np.arange(len(words)), ends] = 1.0
+    for position, at in spans:
+        before[word[at], end[at]] += before[word[at], position] * chances[at]
+    for position, at in reversed(spans):
+        after[:, position] += np.bincount(word[at], after[word[at], end[at]] * chances[at], len(words))
+    whole = np.maximum(before[np.arange(len(words)), ends], 5e-324)  # a word too unlikely for a number counts nothing
+    shares = before[word, start] * chances * after[word, end] / whole[word]
+    size = model["chances"].shape
+    return np.bincount(piece * size[1] + languages[word], times[word] * shares, size[0] * size[1]).reshape(size)
 
 
 def _word_scores(words: list[str], model: dict) -> np.ndarray:
@@ -73,22 +108,17 @@ def _word_scores(words: list[str], model: dict) -> np.ndarray:
 
     The sums of all words move on together, one character at a time.
     """
-    edges, ends = [_edges(SPACE_MARK + w, model["ids"], model["starts"]) for w in words], [len(w) + 1 for w in words]
-    at = np.repeat(np.arange(len(words)), [len(e) for e in edges])
-    start, end, piece = np.fromiter(chain.from_iterable(chain.from_iterable(edges)), np.int64).reshape(-1, 3).T
-    order = np.argsort(start, kind="stable")
-    at, end, chances = at[order], end[order], model["chances"][piece[order]]
-    bounds = np.searchsorted(start[order], np.arange(max(ends) + 1))
+    word, start, end, piece = _edges([SPACE_MARK + w for w in words], model)
+    ends, chances = [len(w) + 1 for w in words], model["chances"][piece]
     forward, scaled = np.zeros((len(words), max(ends) + 1, chances.shape[1])), np.zeros(len(words))
     forward[:, 0] = 1.0
-    for position, (first, last) in enumerate(zip(bounds, bounds[1:])):
+    for position, at in _by_start(start):
         highest = forward[:, position].max(axis=1)
         low = np.flatnonzero((highest > 0) & (highest < 1e-100))  # keep the sums of long words from vanishing
         if len(low):
             forward[low, position:] /= highest[low, None, None]
             scaled[low] += np.log(highest[low])
-        word = at[first:last]
-        forward[word, end[first:last]] += forward[word, position] * chances[first:last]
+        forward[word[at], end[at]] += forward[word[at], position] * chances[at]
     return scaled[:, None] + np.log(np.maximum(forward[np.arange(len(words)), ends], 1e-300))
 
 
@@ -124,7 +154,7 @@ def learn(
     ids = {p: i for i, p in enumerate(sorted(words), 1)}
     known = docs.filter(docs[lang_col].isNotNull() & docs[text_col].isNotNull())
     counts = {r[0]: r[1] for r in known.groupBy(lang_col).count().collect()}
-    model = {"ids": ids, "starts": {p[:i] for p in ids for i in range(1, len(p))}, "languages": sorted(counts)}
+    model = {"ids": ids, "tree": _tree(ids), "languages": sorted(counts)}
     size = (len(ids) + 1, len(counts))
     model["chances"] = np.full(size, 1.0 / size[0])
     if not counts:
@@ -135,18 +165,19 @@ def learn(
 
     for _ in range(ROUNDS):
 
-        def expect(batches: Iterator[pa.RecordBatch], model: dict = model, chances: list = model["chances"].T.tolist()) -> Iterator[pa.RecordBatch]:
-            sums = Counter()
+        def expect(batches: Iterator[pa.RecordBatch], model: dict = model) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(size)
             for batch in batches:
-                for lang, word, n in zip(*[c.to_pylist() for c in batch.columns]):
-                    at = model["languages"].index(lang)
-                    for start in range(0, len(word), 100):  # words beyond any real one, in parts
-                        for piece, times in _expected_counts(SPACE_MARK + word[start : start + 100], chances[at], model):
-                            sums[at, piece] += n * times
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([k[0] for k in sums], pa.int32()), pa.array([k[1] for k in sums], pa.int32()), pa.array(sums.values(), pa.float64())],
-                ["lang", "piece", "n"],
-            )
+                table = [
+                    (word[start : start + LONGEST], model["languages"].index(lang), n)
+                    for lang, word, n in zip(*[c.to_pylist() for c in batch.columns])
+                    for start in range(0, len(word), LONGEST)
+                ]
+                for first in range(0, len(table), TOGETHER // LONGEST):
+                    some, languages, times = zip(*table[first : first + TOGETHER // LONGEST])
+                    sums += _expected_counts(some, np.array(languages), np.array(times), model)
+            piece, lang = np.nonzero(sums)
+            yield pa.RecordBatch.from_arrays([pa.array(lang, pa.int32()), pa.array(piece, pa.int32()), pa.array(sums[piece, lang])], ["lang", "piece", "n"])
 
         counted = words.mapInArrow(expect, "lang int, piece int, n double").groupBy("lang", "piece").agg(F.sum("n").alias("n"))
         amounts = np.zeros(size)
