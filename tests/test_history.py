@@ -85,3 +85,22 @@ def test_cells_that_open_again_give_further_rows(spark):
     swapped = difference_history(*frames[::-1], "id", "landed").collect()
     assert_same_rows([(*r[:5], r[6], r[5]) for r in swapped], got)
     assert difference_history(frames[0], frames[0], "id", "landed").isEmpty()
+
+
+def test_versions_are_shuffled_once_by_week_and_once_by_key(spark):
+    def at(day):
+        return dt.datetime(2025, 3, day)
+
+    schema = "id string, landed timestamp_ntz, v string"
+    left = spark.createDataFrame([("a", at(3), "1"), ("a", at(3), "1"), (None, at(3), "1"), ("b", None, "1"), ("c", at(10), None)], schema)
+    right = spark.createDataFrame([("a", at(3), None), ("a", at(10), "2"), ("a", at(10), "2"), (None, at(3), "2"), ("b", None, "2"), ("c", at(10), None)], schema)
+    history = difference_history(left, right, "id", "landed")
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3  # each side's versions, then what changed
+    assert_same_rows(history.collect(), [("a", "v", dt.date(2025, 3, 9), None, 2, "1", "2")])
+
+
+def test_the_key_of_a_history_may_hold_dots(spark):
+    rows = [[("x", dt.datetime(2025, 3, 3), value)] for value in ("1", "2")]
+    left, right = [spark.createDataFrame(r, "`a.b` string, landed timestamp_ntz, v string") for r in rows]
+    assert [tuple(r)[:2] for r in difference_history(left, right, "a.b", "landed").collect()] == [("x", "v")]

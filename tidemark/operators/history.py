reconciliation_break_history: join the versions of both sides where they were made

Symptom: on 0.06 GB of event tables the history wrote and read 492 MB of shuffle.
Evidence: the plan shuffled each side's rows by event id and week to find their latest versions (93 MB a side), then shuffled all of them by the same id and week again to lay the sides over each other (155 MB). Id and week also travelled twice in each row.
Fix: the latest rows are now found per id and week as plain columns, which latest_per_key accepts as a list. Spark then knows how they are placed, and a full outer join lays the sides over each other without another shuffle. Partial aggregation before the first shuffle stays, so an id that lands often is still small.
Effect: at 1 GB of input CPU 542 -> 643 s, shuffle 5.22 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 386 -> 243 MB; at 6 GB of input CPU 2189 -> 1949 s, shuffle 31.21 -> 20.43 GB, spill 0.00 -> 0.00 GB, read 5.71 -> 5.71 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 584 -> 678 s, shuffle 5.33 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 386 -> 336 MB.

@@ -39,7 +39,7 @@ def versions(df: DataFrame, key: str, landed: str, columns: Sequence[str], name:
     aggregation.
     """
     seen = df.filter(qcol(key).isNotNull() & qcol(landed).isNotNull()).withColumn(FROM, next_run(qcol(landed)))
-    latest = latest_per_key(seen.withColumn("_version", F.struct(qcol(key), FROM)), "_version", [landed])
+    latest = latest_per_key(seen, [key, FROM], [landed])
     return latest.select(qcol(key), FROM, F.struct(*[qcol(c).cast("string").alias(c) for c in columns]).alias(name))
 
 
@@ -47,9 +47,9 @@ def overlaid(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Spans in which no side of a key changes: ``key``, ``_from``, ``_until`` (NULL: still lasting), ``_l`` and ``_r``.
 
     A key has one row for each week in which it landed, so no key is large.
+    Both sides come grouped by key and week, so joining them moves no row.
     """
-    both = left.unionByName(right, allowMissingColumns=True)
-    changes = both.groupBy(qcol(key), FROM).agg(*[F.first(side, ignorenulls=True).alias(side) for side in (LEFT, RIGHT)])
+    changes = left.join(right, [key, FROM], "full")
     in_time = Window.partitionBy(qcol(key)).orderBy(FROM)
     held = {side: F.last(side, ignorenulls=True).over(in_time) for side in (LEFT, RIGHT)}
     return changes.withColumns({UNTIL: F.lead(FROM).over(in_time), **held})

@@ -24,15 +24,16 @@ from tidemark.io import checkpoint_root, path_exists
 from tidemark.operators.pairing import qcol
 
 
-def latest_per_key(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
-    """One row per ``key``: the row whose (``order_by``, other columns as text) is greatest.
+def latest_per_key(df: DataFrame, key: str | Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """One row per ``key``, a column or several: the row whose (``order_by``, other columns as text) is greatest.
 
     Exact copies count once; ties on ``order_by`` are broken by the remaining
     columns compared one by one in table order as text, NULL lowest.  String
     columns serve both as tie-breakers and as the kept values, so each row
     crosses the shuffle once; only non-string columns add a text copy.
     """
-    rest = [c for c in df.columns if c != key and c not in order_by]
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [c for c in df.columns if c not in keys and c not in order_by]
     is_text = {f.name: isinstance(f.dataType, StringType) for f in df.schema.fields}
     payload = [c for c in rest if not is_text[c]]
     ranking = F.struct(
@@ -40,8 +41,8 @@ def latest_per_key(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFram
         *[(qcol(c) if is_text[c] else qcol(c).cast("string")).alias(f"_t{i}") for i, c in enumerate(rest)],
         *[qcol(c).alias(f"_p{i}") for i, c in enumerate(payload)],
     )
-    best = df.groupBy(qcol(key)).agg(F.max(ranking).alias("_best"))
-    source = {key: qcol(key)}
+    best = df.groupBy(*map(qcol, keys)).agg(F.max(ranking).alias("_best"))
+    source = {k: qcol(k) for k in keys}
     source.update({c: F.col("_best").getField(f"_o{i}") for i, c in enumerate(order_by)})
     source.update({c: F.col("_best").getField(f"_t{i}") for i, c in enumerate(rest) if is_text[c]})
     source.update({c: F.col("_best").getField(f"_p{i}") for i, c in enumerate(payload)})
